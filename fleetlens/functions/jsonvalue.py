@@ -31,7 +31,11 @@ EPOCH_SECONDS_LIMIT = 2e10
 # Latest representable instant, 9999-12-31T23:59:59, in epoch seconds.
 _MAX_EPOCH_SECONDS = 253402300799.0
 
-_EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+
+def epoch_ntz() -> Column:
+    """1970-01-01 00:00:00 as TIMESTAMP_NTZ."""
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def parse_envelope(text: Column) -> Column:
@@ -146,7 +150,7 @@ def epoch_to_utc(x: Column) -> Column:
     seconds = F.when(F.abs(x) <= EPOCH_SECONDS_LIMIT, x).otherwise(x / 1000.0)
     micros = F.round(seconds * 1e6).cast("bigint")
     ok = is_finite(x) & (F.abs(seconds) <= _MAX_EPOCH_SECONDS)
-    return F.when(ok, F.timestamp_add("MICROSECOND", micros, _EPOCH))
+    return F.when(ok, F.timestamp_add("MICROSECOND", micros, epoch_ntz()))
 
 
 def lenient_timestamp(value: Column, jtype: Column) -> Column:
