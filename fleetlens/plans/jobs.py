@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens.operators import analytics as A
+from fleetlens.operators import episodes as E
 from fleetlens.operators import validation as V
 from fleetlens.sources import tables
 
@@ -179,3 +180,33 @@ def validate_fail_fast(spark: SparkSession, root: str) -> DataFrame:
     the job when the report is not empty.
     """
     return V.first_rejects(_landing(spark, root))
+
+
+# ---- machine histories -------------------------------------------------------
+
+def error_episodes(spark: SparkSession, root: str) -> DataFrame:
+    return E.error_episodes(_diag(spark, root))
+
+
+def mean_time_between_failures(spark: SparkSession, root: str) -> DataFrame:
+    return E.mean_time_between_failures(_diag(spark, root))
+
+
+def status_transitions(spark: SparkSession, root: str) -> DataFrame:
+    return E.status_transitions(_diag(spark, root))
+
+
+def maintenance_flag_changes(spark: SparkSession, root: str) -> DataFrame:
+    return E.maintenance_flag_changes(_diag(spark, root))
+
+
+def machine_reporting_gaps(spark: SparkSession, root: str) -> DataFrame:
+    return E.machine_reporting_gaps(_diag(spark, root), 6.0)
+
+
+def rolling_temperature_average(spark: SparkSession, root: str) -> DataFrame:
+    return E.rolling_temperature_average(_diag(spark, root))
+
+
+def maintenance_backlog(spark: SparkSession, root: str) -> DataFrame:
+    return E.maintenance_backlog(_diag(spark, root))
