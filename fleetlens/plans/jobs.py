@@ -13,6 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens.operators import analytics as A
 from fleetlens.operators import episodes as E
+from fleetlens.operators import landing as L
+from fleetlens.operators import quality as Q
+from fleetlens.operators import stats as ST
 from fleetlens.operators import validation as V
 from fleetlens.sources import tables
 
@@ -210,3 +213,81 @@ def rolling_temperature_average(spark: SparkSession, root: str) -> DataFrame:
 
 def maintenance_backlog(spark: SparkSession, root: str) -> DataFrame:
     return E.maintenance_backlog(_diag(spark, root))
+
+
+# ---- distributions and sketches ------------------------------------------------
+
+def sensor_zscore_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    return ST.sensor_zscore_anomalies(_diag(spark, root), 3.0)
+
+
+def exact_sensor_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    return ST.exact_sensor_percentiles(_diag(spark, root))
+
+
+def approx_sensor_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    return ST.approx_sensor_percentiles(_diag(spark, root))
+
+
+def approx_distinct_machines(spark: SparkSession, root: str) -> DataFrame:
+    return ST.approx_distinct_machines(_diag(spark, root))
+
+
+def approx_top_error_codes(spark: SparkSession, root: str) -> DataFrame:
+    return ST.approx_top_error_codes(_diag(spark, root), 5)
+
+
+# ---- warehouse data quality ----------------------------------------------------
+
+def duplicate_batch_audit(spark: SparkSession, root: str) -> DataFrame:
+    return Q.duplicate_batch_audit(_diag(spark, root))
+
+
+def warehouse_conformance_audit(spark: SparkSession, root: str) -> DataFrame:
+    return Q.warehouse_conformance_audit(_diag(spark, root))
+
+
+def null_reading_audit(spark: SparkSession, root: str) -> DataFrame:
+    return Q.null_reading_audit(_diag(spark, root))
+
+
+# ---- landing-zone reports --------------------------------------------------------
+
+def gateway_quality(spark: SparkSession, root: str) -> DataFrame:
+    return L.gateway_quality(_landing(spark, root))
+
+
+def retransmit_collapse(spark: SparkSession, root: str) -> DataFrame:
+    return L.retransmit_collapse(_landing(spark, root))
+
+
+def data_quality_rule_counts(spark: SparkSession, root: str) -> DataFrame:
+    return L.data_quality_rule_counts(_landing(spark, root))
+
+
+def ingestion_metrics_per_batch(spark: SparkSession, root: str) -> DataFrame:
+    return L.ingestion_metrics_per_batch(_landing(spark, root))
+
+
+def duplicate_file_detection(spark: SparkSession, root: str) -> DataFrame:
+    return L.duplicate_file_detection(_landing(spark, root))
+
+
+def late_record_report(spark: SparkSession, root: str) -> DataFrame:
+    return L.late_record_report(_landing(spark, root), 24.0)
+
+
+def file_landing_lag(spark: SparkSession, root: str) -> DataFrame:
+    return L.file_landing_lag(_landing(spark, root))
+
+
+def schema_drift_report(spark: SparkSession, root: str) -> DataFrame:
+    return L.schema_drift_report(_landing(spark, root))
+
+
+def raw_vs_warehouse_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    return L.raw_vs_warehouse_reconciliation(_landing(spark, root), _diag(spark, root))
+
+
+def processed_zone_performance(spark: SparkSession, root: str) -> DataFrame:
+    return L.processed_zone_performance(tables.etl_output(spark, root))
