@@ -10,6 +10,7 @@ wrote, read back from storage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetlens.operators import analytics as A
 from fleetlens.operators import episodes as E
@@ -17,8 +18,14 @@ from fleetlens.operators import landing as L
 from fleetlens.operators import quality as Q
 from fleetlens.operators import stats as ST
 from fleetlens.operators import validation as V
+from fleetlens.plans import pipeline as P
+from fleetlens.plans import sinks as K
+from fleetlens.session import fresh_path
 from fleetlens.sources import tables
 
+# The batch id under which the ingest and load jobs store their run.
+INGEST_BATCH_ID = "20240602_020000"
+
 
 def _diag(spark: SparkSession, root: str) -> DataFrame:
     return tables.diagnostics(spark, root)
@@ -291,3 +298,66 @@ def raw_vs_warehouse_reconciliation(spark: SparkSession, root: str) -> DataFrame
 
 def processed_zone_performance(spark: SparkSession, root: str) -> DataFrame:
     return L.processed_zone_performance(tables.etl_output(spark, root))
+
+
+# ---- jobs that write: pipeline stages, sinks and tables -------------------------
+
+def split_valid(spark: SparkSession, root: str) -> DataFrame:
+    return P.split_and_store(_landing(spark, root), fresh_path(spark, "split"))
+
+
+def ingest_landing_files(spark: SparkSession, root: str) -> DataFrame:
+    work = fresh_path(spark, "ingest")
+    result = P.ingest_batch(_landing(spark, root), f"{work}/raw", INGEST_BATCH_ID, f"{work}/work")
+    return result.stored
+
+
+def sink_raw_jsonl(spark: SparkSession, root: str) -> DataFrame:
+    raw = f"{fresh_path(spark, 'raw-zone')}/raw"
+    accepted = V.judged_lines(_landing(spark, root)).filter(F.col("verdict") == "valid")
+    P.write_raw_zone(accepted, raw, INGEST_BATCH_ID)
+    P.write_raw_zone(accepted, raw, INGEST_BATCH_ID)
+    return P.read_raw_zone(spark, raw, INGEST_BATCH_ID)
+
+
+def etl_raw_to_parquet(spark: SparkSession, root: str) -> DataFrame:
+    return P.etl_landing_to_parquet(_landing(spark, root), fresh_path(spark, "processed"))
+
+
+def load_diagnostics_table(spark: SparkSession, root: str) -> DataFrame:
+    location = fresh_path(spark, "warehouse")
+    table = "diagnostics_" + location.rsplit("-", 1)[-1]
+    report = P.load_legacy(tables.etl_output(spark, root), table, location, INGEST_BATCH_ID)
+    return report.rows
+
+
+def sink_parquet(spark: SparkSession, root: str) -> DataFrame:
+    path = fresh_path(spark, "sink")
+    diag = _diag(spark, root)
+    K.write_parquet(diag, path, "overwrite")
+    return K.write_parquet(diag, path, "overwrite")
+
+
+def table_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    location = fresh_path(spark, "snapshot")
+    name = "telemetry_snapshot_" + location.rsplit("-", 1)[-1]
+    K.snapshot_table(_diag(spark, root), name, location)
+    return K.snapshot_table(_diag(spark, root), name, location)
+
+
+def dashboard_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    location = fresh_path(spark, "dashboard")
+    name = "dashboard_snapshot_" + location.rsplit("-", 1)[-1]
+    return K.dashboard_top_failures(_diag(spark, root), name, location, 5)
+
+
+def sql_view(spark: SparkSession, root: str) -> DataFrame:
+    return K.status_via_sql(_diag(spark, root))
+
+
+def partitioned_day_export(spark: SparkSession, root: str) -> DataFrame:
+    return K.export_by_day(_diag(spark, root), fresh_path(spark, "by-day"))
+
+
+def dedupe_diagnostics(spark: SparkSession, root: str) -> DataFrame:
+    return K.write_deduplicated(_diag(spark, root), fresh_path(spark, "deduplicated"))
