@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from fleetlens.operators import analytics as A
 from fleetlens.operators import episodes as E
 from fleetlens.operators import landing as L
+from fleetlens.operators import ml as M
 from fleetlens.operators import quality as Q
 from fleetlens.operators import stats as ST
 from fleetlens.operators import validation as V
@@ -361,3 +362,19 @@ def partitioned_day_export(spark: SparkSession, root: str) -> DataFrame:
 
 def dedupe_diagnostics(spark: SparkSession, root: str) -> DataFrame:
     return K.write_deduplicated(_diag(spark, root), fresh_path(spark, "deduplicated"))
+
+
+# ---- learning ------------------------------------------------------------------
+
+def maintenance_due_classifier(spark: SparkSession, root: str) -> DataFrame:
+    ev = M.train_maintenance_classifier(_diag(spark, root), fresh_path(spark, "maintenance-model"))
+    return M.evaluation_report(ev)
+
+
+def failure_forecast(spark: SparkSession, root: str) -> DataFrame:
+    ev = M.train_failure_forecast(_diag(spark, root), fresh_path(spark, "failure-model"))
+    return M.evaluation_report(ev)
+
+
+def machine_profile_clusters(spark: SparkSession, root: str) -> DataFrame:
+    return M.machine_profile_clusters(_diag(spark, root))
