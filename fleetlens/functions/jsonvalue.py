@@ -33,11 +33,6 @@ _MAX_EPOCH_SECONDS = 253402300799.0
 
 
 
-def epoch_ntz() -> Column:
-    """1970-01-01 00:00:00 as TIMESTAMP_NTZ."""
-    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-
-
 def parse_envelope(text: Column) -> Column:
     """Parse ``text`` as the value of ``{"v": text}``; NULL unless strict JSON."""
     wrapped = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
@@ -83,66 +78,79 @@ def is_finite(x: Column) -> Column:
     return x.isNotNull() & ~F.isnan(x) & (F.abs(x) < F.lit(float("inf")))
 
 
-def lenient_double(value: Column, jtype: Column) -> Column:
+# The coercions below take a value already split into its JSON type ``t``,
+# its text ``s`` (for strings) and its number ``n`` (numbers and booleans),
+# so each VARIANT is decoded once however many rules read it.
+
+
+def text_of(value: Column, jtype: Column) -> Column:
+    return F.when(jtype == "string", as_string(value))
+
+
+def number_of(value: Column, jtype: Column) -> Column:
+    return F.when(jtype.isin("number", "boolean"), as_double(value))
+
+
+def lenient_double(t: Column, s: Column, n: Column) -> Column:
     """A reading as a double: finite numbers, true/false as 1/0, decimal text.
 
     NULL when the value cannot be read as a number.  Decimal text may
     overflow to infinity; the range rules reject that.
     """
-    num = as_double(value)
-    text = as_string(value)
     return (
-        F.when((jtype == "number") & is_finite(num), num)
-        .when(jtype == "boolean", num)
-        .when((jtype == "string") & text.rlike(DECIMAL_TEXT), text.try_cast("double"))
+        F.when((t == "number") & is_finite(n), n)
+        .when(t == "boolean", n)
+        .when((t == "string") & s.rlike(DECIMAL_TEXT), s.try_cast("double"))
     )
 
 
-def lenient_boolean(value: Column, jtype: Column) -> Column:
+def lenient_boolean(t: Column, s: Column, n: Column) -> Column:
     """A flag as a boolean: true/false, the numbers 0 and 1, or the yes/no words."""
-    num = as_double(value)
-    word = F.lower(as_string(value))
+    word = F.lower(s)
     return (
-        F.when(jtype == "boolean", F.try_variant_get(value, "$", "boolean"))
-        .when((jtype == "number") & num.isin(0.0, 1.0), num == 1.0)
-        .when((jtype == "string") & word.isin(*S.TRUE_WORDS), F.lit(True))
-        .when((jtype == "string") & word.isin(*S.FALSE_WORDS), F.lit(False))
+        F.when(t == "boolean", n == 1.0)
+        .when((t == "number") & n.isin(0.0, 1.0), n == 1.0)
+        .when((t == "string") & word.isin(*S.TRUE_WORDS), F.lit(True))
+        .when((t == "string") & word.isin(*S.FALSE_WORDS), F.lit(False))
     )
 
 
-def strict_string(value: Column, jtype: Column) -> Column:
-    return F.when(jtype == "string", as_string(value))
+def strict_string(t: Column, s: Column) -> Column:
+    return F.when(t == "string", s)
 
 
-def strict_double(value: Column, jtype: Column) -> Column:
-    num = as_double(value)
-    return F.when((jtype == "number") & is_finite(num), num)
+def strict_double(t: Column, n: Column) -> Column:
+    return F.when((t == "number") & is_finite(n), n)
 
 
-def strict_boolean(value: Column, jtype: Column) -> Column:
-    return F.when(jtype == "boolean", F.try_variant_get(value, "$", "boolean"))
+def strict_boolean(t: Column, n: Column) -> Column:
+    return F.when(t == "boolean", n == 1.0)
+
+
+_ZONE_SUFFIX = r"(Z|[+-][0-9]{2}:[0-9]{2})\z"
 
 
 def iso_to_utc(text: Column) -> Column:
     """UTC wall time of an ISO-8601 string, as TIMESTAMP_NTZ; NULL if malformed.
 
     A ``Z`` or ``+HH:MM`` offset is applied; no offset means UTC already.
-    Impossible dates and times (30 February, 24:00) give NULL.
+    Impossible dates and times (30 February, 24:00) give NULL.  One shape
+    check, one zone extraction and one cast per value.
     """
     shaped = text.rlike(ISO_DATETIME)
-    day = F.regexp_extract(text, ISO_DATETIME, 1)
-    clock = F.regexp_extract(text, ISO_DATETIME, 2)
-    zone = F.regexp_extract(text, ISO_DATETIME, 3)
-    local = F.concat(
-        day, F.lit(" "), F.when(clock == "", "00:00").otherwise(clock)
-    ).try_cast("timestamp_ntz")
-    sign = F.when(zone.startswith("-"), F.lit(-1)).otherwise(F.lit(1))
+    zone = F.regexp_extract(text, _ZONE_SUFFIX, 1)
+    local = F.substring(text, F.lit(1), F.length(text) - F.length(zone)).try_cast("timestamp_ntz")
     hh = F.substring(zone, 2, 2).cast("int")
     mm = F.substring(zone, 5, 2).cast("int")
-    offset_ok = (zone == "") | (zone == "Z") | ((hh <= 23) & (mm <= 59))
-    offset_seconds = F.when(zone.isin("", "Z"), F.lit(0)).otherwise(sign * (hh * 3600 + mm * 60))
-    utc = local - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), offset_seconds.cast("decimal(18,6)"))
-    return F.when(shaped & offset_ok & local.isNotNull(), utc)
+    offset_ok = (F.length(zone) < 6) | ((hh <= 23) & (mm <= 59))
+    sign = F.when(zone.startswith("-"), F.lit(-1)).otherwise(F.lit(1))
+    offset = F.when(F.length(zone) == 6, sign * (hh * 3600 + mm * 60)).otherwise(F.lit(0))
+    return F.when(shaped & offset_ok, F.timestamp_add("SECOND", -offset, local))
+
+
+def epoch_ntz() -> Column:
+    """1970-01-01 00:00:00 as TIMESTAMP_NTZ."""
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def epoch_to_utc(x: Column) -> Column:
@@ -153,17 +161,16 @@ def epoch_to_utc(x: Column) -> Column:
     return F.when(ok, F.timestamp_add("MICROSECOND", micros, epoch_ntz()))
 
 
-def lenient_timestamp(value: Column, jtype: Column) -> Column:
+def time_text(text: Column) -> Column:
+    """A record time written as text: ISO-8601 (offset applied) or epoch digits."""
+    return F.when(text.rlike(DECIMAL_TEXT), epoch_to_utc(text.try_cast("double"))).otherwise(iso_to_utc(text))
+
+
+def lenient_timestamp(t: Column, s: Column, n: Column) -> Column:
     """A record time from an ISO string, an epoch number or an epoch decimal string."""
-    text = as_string(value)
-    return (
-        F.when(jtype == "string",
-               F.when(text.rlike(DECIMAL_TEXT), epoch_to_utc(text.try_cast("double")))
-               .otherwise(iso_to_utc(text)))
-        .when(jtype == "number", epoch_to_utc(as_double(value)))
-    )
+    return F.when(t == "string", time_text(s)).when(t == "number", epoch_to_utc(n))
 
 
-def strict_timestamp(value: Column, jtype: Column) -> Column:
+def strict_timestamp(t: Column, s: Column) -> Column:
     """A record time only from an ISO-8601 string."""
-    return F.when(jtype == "string", iso_to_utc(as_string(value)))
+    return F.when(t == "string", iso_to_utc(s))

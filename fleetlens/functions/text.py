@@ -5,13 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading or trailing Unicode white space, tab and carriage return included.
-_EDGE_SPACE = r"(?U)\A\s+|\s+\z"
+# The Unicode White_Space characters: tab, LF, VT, FF, CR, space, NEL, NBSP,
+# OGHAM SPACE MARK, EN QUAD .. HAIR SPACE, LINE and PARAGRAPH SEPARATOR,
+# NARROW NBSP, MEDIUM MATHEMATICAL SPACE and IDEOGRAPHIC SPACE.
+UNICODE_WHITE_SPACE = (
+    "\t\n\x0b\x0c\r \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def strip_unicode(col: Column) -> Column:
-    """Remove leading and trailing Unicode white space (``trim`` leaves tabs)."""
-    return F.regexp_replace(col, _EDGE_SPACE, "")
+    """Remove leading and trailing Unicode white space (plain ``trim`` leaves tabs)."""
+    return F.trim(col, F.lit(UNICODE_WHITE_SPACE))
 
 
 def machine_family(equipment_id: Column) -> Column:

@@ -49,6 +49,22 @@ def candidate_lines(landing: DataFrame) -> DataFrame:
     return landing_lines(landing).filter(~F.col("is_blank")).drop("is_blank")
 
 
+def spread_for_cpu(df: DataFrame) -> DataFrame:
+    """Give a CPU-heavy stage at least one task per core.
+
+    A small landing table can be a single Parquet row group, hence a single
+    task.  When the input has fewer partitions than the cluster's default
+    parallelism it is spread round-robin; a large input, already split into
+    many more partitions than cores, is left as it is and never shuffled.
+    """
+    if df.isStreaming:
+        return df
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def _fail(cond: Column, field: str, rule: str) -> Column:
     return F.when(cond, F.struct(F.lit(field).alias("field"), F.lit(rule).alias("rule")))
 
@@ -63,137 +79,153 @@ def _barrier(df: DataFrame) -> DataFrame:
     return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
 
 
-def assess(lines: DataFrame, text_col: str = "line") -> DataFrame:
-    """Judge every row's stripped JSON text; adds verdict, failures and the record.
+LEAVES = tuple(S.RECORD_FIELDS) + tuple(f"sensor_readings.{r}" for r in S.READINGS)
 
-    Added columns: ``verdict``; ``failures``, an array of (field, rule);
-    ``is_object``; and the leniently coerced record fields ``timestamp``,
-    ``equipment_id``, ``status``, ``error_code``, ``sensor_readings``,
-    ``location`` and ``maintenance_due`` (NULL where not readable).
-    Input rows must not be blank.
+
+def _decoded(lines: DataFrame, text_col: str) -> DataFrame:
+    """Parse once, then split every record leaf into JSON type, text and number.
+
+    Columns ``t:<leaf>``, ``s:<leaf>`` and ``n:<leaf>`` are each decoded from
+    the VARIANT once; later stages only read these plain columns.
     """
-    keep = [c for c in lines.columns]
+    keep = list(lines.columns)
     text = F.col(text_col)
-    parsed = _barrier(lines.withColumn("_env", J.parse_envelope(text)))
-
+    parsed = _barrier(spread_for_cpu(lines).withColumn("_env", J.parse_envelope(text)))
     env = F.col("_env")
-    leaves = {f: f for f in S.RECORD_FIELDS}
-    leaves.update({f"sensor_readings.{r}": f"sensor_readings.{r}" for r in S.READINGS})
-    staged = parsed.select(
+    located = parsed.select(
         *keep,
-        (env.isNotNull() & (F.substring(text, 1, 1) == "{")).alias("is_object"),
         env.isNotNull().alias("is_json"),
-        *[J.get(env, p).alias(f"_x:{p}") for p in leaves],
+        (env.isNotNull() & (F.substring(text, 1, 1) == "{")).alias("is_object"),
+        *[J.get(env, p).alias(f"x:{p}") for p in LEAVES],
     )
-    staged = staged.select(
-        *keep,
-        "is_object",
-        "is_json",
-        *[F.col(f"`_x:{p}`") for p in leaves],
-        *[J.json_type(F.col(f"`_x:{p}`")).alias(f"_t:{p}") for p in leaves],
+    typed = located.select(
+        *keep, "is_json", "is_object",
+        *[F.col(f"`x:{p}`") for p in LEAVES],
+        *[J.json_type(F.col(f"`x:{p}`")).alias(f"t:{p}") for p in LEAVES],
+    )
+    return typed.select(
+        *keep, "is_json", "is_object",
+        *[F.col(f"`t:{p}`") for p in LEAVES],
+        *[J.text_of(F.col(f"`x:{p}`"), F.col(f"`t:{p}`")).alias(f"s:{p}") for p in LEAVES],
+        *[J.number_of(F.col(f"`x:{p}`"), F.col(f"`t:{p}`")).alias(f"n:{p}") for p in LEAVES],
     )
 
-    def x(p: str) -> Column:
-        return F.col(f"`_x:{p}`")
 
-    def t(p: str) -> Column:
-        return F.col(f"`_t:{p}`")
+def _t(p: str) -> Column:
+    return F.col(f"`t:{p}`")
+
+
+def _s(p: str) -> Column:
+    return F.col(f"`s:{p}`")
+
+
+def _n(p: str) -> Column:
+    return F.col(f"`n:{p}`")
+
+
+def _v(p: str) -> Column:
+    return F.col(f"`v:{p}`")
 
-    def present(p: str) -> Column:
-        return t(p).isNotNull() & (t(p) != "null")
 
-    sr_object = t("sensor_readings") == "object"
+def _present(p: str) -> Column:
+    return _t(p).isNotNull() & (_t(p) != "null")
+
+
+def assess(lines: DataFrame, text_col: str = "line") -> DataFrame:
+    """Judge every row's stripped JSON text; adds verdict, failures and the record.
+
+    Added columns: ``verdict``; ``failures``, an array of (field, rule);
+    ``is_object``; ``has_timestamp``; and the leniently coerced record fields
+    ``timestamp``, ``equipment_id``, ``status``, ``error_code``,
+    ``sensor_readings``, ``location`` and ``maintenance_due`` (NULL where not
+    readable).  Input rows must not be blank.
+
+    The work is split into small projections (parse, decode, coerce, judge)
+    so each generated method stays small enough for the JIT compiler.
+    """
+    keep = list(lines.columns)
+    decoded = _decoded(lines, text_col)
 
     values = {
-        "timestamp": J.lenient_timestamp(x("timestamp"), t("timestamp")),
-        "maintenance_due": J.lenient_boolean(x("maintenance_due"), t("maintenance_due")),
+        "timestamp": J.lenient_timestamp(_t("timestamp"), _s("timestamp"), _n("timestamp")),
+        "maintenance_due": J.lenient_boolean(_t("maintenance_due"), _s("maintenance_due"), _n("maintenance_due")),
     }
     for f in S.STRING_FIELDS:
-        values[f] = J.strict_string(x(f), t(f))
+        values[f] = J.strict_string(_t(f), _s(f))
     for r in S.READINGS:
-        values[r] = J.lenient_double(x(f"sensor_readings.{r}"), t(f"sensor_readings.{r}"))
-
-    typed = staged.select(
-        *keep,
-        "is_object",
-        "is_json",
-        *[F.col(f"`_t:{p}`") for p in leaves],
-        *[v.alias(f"_v:{k}") for k, v in values.items()],
+        p = f"sensor_readings.{r}"
+        values[p] = J.lenient_double(_t(p), _s(p), _n(p))
+    coerced = decoded.select(
+        *keep, "is_json", "is_object",
+        *[_t(p) for p in LEAVES],
+        *[v.alias(f"v:{k}") for k, v in values.items()],
     )
 
-    def v(k: str) -> Column:
-        return F.col(f"`_v:{k}`")
-
+    sr_object = _t("sensor_readings") == "object"
     failures = []
     for f in S.RECORD_FIELDS:
         if f in S.REQUIRED_FIELDS:
-            failures.append(_fail(~present(f), f, "required"))
+            failures.append(_fail(~_present(f), f, "required"))
         if f in S.STRING_FIELDS:
-            failures.append(_fail(present(f) & (t(f) != "string"), f, "type"))
+            failures.append(_fail(_present(f) & (_t(f) != "string"), f, "type"))
         elif f == "sensor_readings":
-            failures.append(_fail(present(f) & ~sr_object, f, "type"))
+            failures.append(_fail(_present(f) & ~sr_object, f, "type"))
             for r in S.READINGS:
                 p = f"sensor_readings.{r}"
-                failures.append(_fail(sr_object & ~present(p), p, "required"))
-                failures.append(_fail(present(p) & v(r).isNull(), p, "type"))
+                failures.append(_fail(sr_object & ~_present(p), p, "required"))
+                failures.append(_fail(_present(p) & _v(p).isNull(), p, "type"))
                 lo, hi = S.READING_BOUNDS[r]
-                inside = J.is_finite(v(r)) & (v(r) >= lo)
+                inside = J.is_finite(_v(p)) & (_v(p) >= lo)
                 if hi is not None:
-                    inside = inside & (v(r) <= hi)
-                failures.append(_fail(v(r).isNotNull() & ~inside, p, "range"))
+                    inside = inside & (_v(p) <= hi)
+                failures.append(_fail(_v(p).isNotNull() & ~inside, p, "range"))
         elif f == "maintenance_due":
-            failures.append(_fail(present(f) & v(f).isNull(), f, "type"))
+            failures.append(_fail(_present(f) & _v(f).isNull(), f, "type"))
         elif f == "timestamp":
-            failures.append(_fail(present(f) & v(f).isNull(), f, "timestamp"))
+            failures.append(_fail(_present(f) & _v(f).isNull(), f, "timestamp"))
 
-    status_ok = v("status").isin(*S.STATUSES)
-    code_ok = v("error_code").rlike(S.ERROR_CODE_PATTERN)
-    pattern_fails = [
-        _fail(v("equipment_id").isNotNull() & ~v("equipment_id").rlike(S.EQUIPMENT_ID_PATTERN),
+    status_ok = _v("status").isin(*S.STATUSES)
+    code_ok = _v("error_code").rlike(S.ERROR_CODE_PATTERN)
+    failures += [
+        _fail(_v("equipment_id").isNotNull() & ~_v("equipment_id").rlike(S.EQUIPMENT_ID_PATTERN),
               "equipment_id", "pattern"),
-        _fail(v("status").isNotNull() & ~status_ok, "status", "pattern"),
-        _fail(v("error_code").isNotNull() & ~code_ok, "error_code", "pattern"),
-        _fail(v("location").isNotNull() & ~v("location").isin(*S.LOCATIONS), "location", "pattern"),
+        _fail(_v("status").isNotNull() & ~status_ok, "status", "pattern"),
+        _fail(_v("error_code").isNotNull() & ~code_ok, "error_code", "pattern"),
+        _fail(_v("location").isNotNull() & ~_v("location").isin(*S.LOCATIONS), "location", "pattern"),
     ]
     # Cross-field only judges a status and a code that are themselves sound.
-    code_sound = t("error_code").isNull() | (t("error_code") == "null") | code_ok
+    code_sound = _t("error_code").isNull() | (_t("error_code") == "null") | code_ok
     contradiction = (
-        ((v("status") == "error") & (t("error_code") == "null"))
-        | ((v("status") == "operational") & v("error_code").isNotNull())
+        ((_v("status") == "error") & (_t("error_code") == "null"))
+        | ((_v("status") == "operational") & _v("error_code").isNotNull())
     )
-    cross = _fail(status_ok & code_sound & contradiction, "error_code", "cross_field")
+    failures.append(_fail(status_ok & code_sound & contradiction, "error_code", "cross_field"))
 
-    rule_fails = F.array_compact(F.array(*failures, *pattern_fails, cross))
     failures_col = (
         F.when(~F.col("is_json"), F.array(_fail(F.lit(True), "$", "invalid_json")))
         .when(~F.col("is_object"), F.array(_fail(F.lit(True), "$", "not_object")))
-        .otherwise(rule_fails)
+        .otherwise(F.array_compact(F.array(*failures)))
+    )
+    obj = F.col("is_object")
+    readings = F.when(sr_object, F.struct(*[_v(f"sensor_readings.{r}").alias(r) for r in S.READINGS]))
+    judged = coerced.select(
+        *keep,
+        "is_json",
+        "is_object",
+        failures_col.alias("failures"),
+        *[F.when(obj, _v(f)).alias(f) for f in S.RECORD_FIELDS if f != "sensor_readings"],
+        F.when(obj, readings).alias("sensor_readings"),
+        _present("timestamp").alias("has_timestamp"),
     )
     verdict = (
         F.when(~F.col("is_json"), F.lit(S.INVALID_JSON))
-        .when(F.size(F.col("failures")) > 0, F.lit(S.VALIDATION_ERROR))
+        .when(F.size("failures") > 0, F.lit(S.VALIDATION_ERROR))
         .otherwise(F.lit(S.VALID))
     )
-    readings = F.when(
-        sr_object,
-        F.struct(*[v(r).alias(r) for r in S.READINGS]),
+    out = judged.withColumn("verdict", verdict).select(
+        *keep, "is_object", "failures", *S.RECORD_COLUMNS, "has_timestamp", "verdict"
     )
-    judged = typed.select(
-        *keep,
-        "is_object",
-        "is_json",
-        failures_col.alias("failures"),
-        F.when(F.col("is_object"), v("timestamp")).alias("timestamp"),
-        F.when(F.col("is_object"), v("equipment_id")).alias("equipment_id"),
-        F.when(F.col("is_object"), v("status")).alias("status"),
-        F.when(F.col("is_object"), v("error_code")).alias("error_code"),
-        F.when(F.col("is_object"), readings).alias("sensor_readings"),
-        F.when(F.col("is_object"), v("location")).alias("location"),
-        F.when(F.col("is_object"), v("maintenance_due")).alias("maintenance_due"),
-        # Kept for the timestamp report: whether a timestamp was present.
-        present("timestamp").alias("has_timestamp"),
-    ).withColumn("verdict", verdict).drop("is_json")
-    return _barrier(judged)
+    return _barrier(out)
 
 
 def judged_lines(landing: DataFrame) -> DataFrame:
