@@ -15,8 +15,8 @@ from fleetlens.operators import analytics as A
 from fleetlens.operators.sequence import (
     HOUR_SECONDS,
     epoch_micros,
+    label_runs,
     trailing_window_sums,
-    with_carried_value,
     with_neighbours,
 )
 
@@ -65,17 +65,6 @@ marked AS (
 """
 
 
-def _marked_instants(diag: DataFrame, bucket_seconds: int) -> DataFrame:
-    seq = with_neighbours(
-        status_instants(diag), "equipment_id", "timestamp", ["status"],
-        bucket_seconds=bucket_seconds, previous=True, following=True,
-    )
-    is_error = F.col("status") == "error"
-    return seq.withColumn(
-        "is_start", is_error & (F.col("prev.status").isNull() | (F.col("prev.status") != "error"))
-    )
-
-
 ERROR_EPISODES_SQL = "WITH" + _INSTANTS_SQL + """,
 labelled AS (
   SELECT *, max(CASE WHEN is_start THEN timestamp END)
@@ -90,21 +79,19 @@ FROM labelled WHERE status = 'error' GROUP BY equipment_id, episode
 def error_episodes(diag: DataFrame, bucket_seconds: int = HOUR_SECONDS) -> DataFrame:
     """Maximal runs of consecutive error instants per machine.
 
-    Each error instant is labelled with the start of its run (a forward fill
-    of run starts), then runs are plain aggregations; ``recovered_at`` is the
-    instant after the run's last one.
+    One ordered pass labels each error instant with the start of its run;
+    runs are then plain aggregations, and ``recovered_at`` is the instant
+    after the run's last one.
     """
-    marked = _marked_instants(diag, bucket_seconds).withColumn(
-        "_start_ts", F.when(F.col("is_start"), F.col("timestamp"))
-    )
-    labelled = with_carried_value(marked, "equipment_id", "timestamp", "_start_ts", "episode", bucket_seconds)
+    inst = status_instants(diag).withColumn("_err", F.col("status") == "error")
+    runs = label_runs(inst, "equipment_id", "timestamp", "_err", bucket_seconds)
     return (
-        labelled.filter(F.col("status") == "error")
-        .groupBy("equipment_id", F.col("episode").alias("start_ts"))
+        runs.filter(F.col("_err"))
+        .groupBy("equipment_id", F.col("run_start").alias("start_ts"))
         .agg(
             F.max("timestamp").alias("end_ts"),
             F.count(F.lit(1)).alias("instants"),
-            F.max_by(F.col("next.timestamp"), F.col("timestamp")).alias("recovered_at"),
+            F.max_by("next_order", "timestamp").alias("recovered_at"),
         )
     )
 
@@ -125,7 +112,8 @@ def mean_time_between_failures(diag: DataFrame, bucket_seconds: int = HOUR_SECON
     The mean of consecutive gaps is (last start - first start) / (episodes - 1),
     so one aggregation over the marked instants suffices.
     """
-    marked = _marked_instants(diag, bucket_seconds)
+    inst = status_instants(diag).withColumn("_err", F.col("status") == "error")
+    marked = label_runs(inst, "equipment_id", "timestamp", "_err", bucket_seconds)
     start = F.when(F.col("is_start"), F.col("timestamp"))
     agg = marked.groupBy("equipment_id").agg(
         F.count_if("is_start").alias("episodes"),

@@ -75,36 +75,6 @@ def with_neighbours(
     return out.drop(*drop)
 
 
-def with_carried_value(
-    df: DataFrame,
-    key: str,
-    order: str,
-    value: str,
-    out_col: str,
-    bucket_seconds: int = HOUR_SECONDS,
-) -> DataFrame:
-    """Add ``out_col``: the last non-null ``value`` at or before each row of its key.
-
-    A running "last seen" (forward fill) that is computed within buckets and
-    carried across them through the per-bucket summary.
-    """
-    b = df.withColumn("_bucket", time_bucket(F.col(order), bucket_seconds))
-    w_in = Window.partitionBy(key, "_bucket").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    b = b.withColumn("_in", F.last(value, ignorenulls=True).over(w_in))
-    last_in_bucket = F.max(
-        F.when(F.col(value).isNotNull(), F.struct(F.col(order).alias("o"), F.col(value).alias("v")))
-    )
-    w_b = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    edges = (
-        b.groupBy(key, "_bucket")
-        .agg(last_in_bucket.alias("_m"))
-        .withColumn("_carry", F.last(F.col("_m.v"), ignorenulls=True).over(w_b))
-        .select(key, "_bucket", "_carry")
-    )
-    out = b.join(edges, [key, "_bucket"], "left")
-    return out.withColumn(out_col, F.coalesce("_in", "_carry")).drop("_bucket", "_in", "_carry")
-
-
 def trailing_window_sums(
     df: DataFrame,
     key: str,
@@ -128,3 +98,70 @@ def trailing_window_sums(
         "*", *[F.sum(c).over(w).alias(f"win_{c}") for c in sums]
     ).filter(F.col("_bucket") == F.col("_home"))
     return summed.drop("_us", "_home", "_bucket")
+
+
+def label_runs(
+    df: DataFrame,
+    key: str,
+    order: str,
+    flag: str,
+    bucket_seconds: int = HOUR_SECONDS,
+) -> DataFrame:
+    """Label maximal runs of consecutive rows where ``flag`` is true, in one ordered pass.
+
+    Adds ``run_start`` (the ``order`` value of the run's first row; NULL on
+    rows where ``flag`` is false), ``is_start`` and ``next_order`` (the
+    ``order`` value of the key's next row, NULL on its last row).  Rows must
+    be unique per (key, order).
+
+    One window per (key, bucket) finds starts inside a bucket; a per-bucket
+    summary (first row, last row, last start) decides whether a bucket's first
+    row starts a run and carries the open run into later buckets.  The rows
+    are shuffled once; only the summary crosses bucket edges.
+    """
+    b = df.withColumn("_bucket", time_bucket(F.col(order), bucket_seconds))
+    w = Window.partitionBy(key, "_bucket").orderBy(order)
+    on = F.col(flag)
+    prev_flag = F.lag(on).over(w)
+    b = (
+        b.withColumn("_first_in", F.row_number().over(w) == 1)
+        .withColumn("_start_in", on & prev_flag.isNotNull() & ~prev_flag)
+        .withColumn("_next_in", F.lead(order).over(w))
+    )
+    run_in = F.last(F.when(F.col("_start_in"), F.col(order)), ignorenulls=True).over(
+        w.rowsBetween(Window.unboundedPreceding, 0)
+    )
+    b = b.withColumn("_run_in", run_in)
+
+    edges = b.groupBy(key, "_bucket").agg(
+        F.min_by(F.struct(F.col(order).alias("o"), on.alias("f")), F.col(order)).alias("_first"),
+        F.max_by(F.struct(F.col(order).alias("o"), on.alias("f")), F.col(order)).alias("_last"),
+        F.max(F.when(F.col("_start_in"), F.col(order))).alias("_last_start_in"),
+    )
+    wb = Window.partitionBy(key).orderBy("_bucket")
+    prev_last = F.lag("_last").over(wb)
+    edges = (
+        edges.withColumn("_prev_last_f", prev_last["f"])
+        .withColumn("_first_starts", F.col("_first.f") & F.coalesce(~F.col("_prev_last_f"), F.lit(True)))
+        .withColumn(
+            "_bucket_last_start",
+            F.coalesce("_last_start_in", F.when(F.col("_first_starts"), F.col("_first.o"))),
+        )
+        .withColumn(
+            "_carried",
+            F.last("_bucket_last_start", ignorenulls=True).over(wb.rowsBetween(Window.unboundedPreceding, -1)),
+        )
+        .withColumn("_next_first", F.lead("_first").over(wb)["o"])
+        .select(key, "_bucket", "_first_starts", F.col("_first.o").alias("_first_o"), "_carried", "_next_first")
+    )
+    out = b.join(edges, [key, "_bucket"], "left")
+    is_start = F.when(F.col("_first_in"), F.col("_first_starts")).otherwise(F.col("_start_in"))
+    run_start = F.coalesce(
+        "_run_in", F.when(F.col("_first_starts"), F.col("_first_o")), "_carried"
+    )
+    return out.select(
+        *df.columns,
+        is_start.alias("is_start"),
+        F.when(on, run_start).alias("run_start"),
+        F.coalesce("_next_in", "_next_first").alias("next_order"),
+    )
