@@ -80,6 +80,9 @@ def _barrier(df: DataFrame) -> DataFrame:
 
 
 LEAVES = tuple(S.RECORD_FIELDS) + tuple(f"sensor_readings.{r}" for r in S.READINGS)
+# Leaves whose text the rules read, and leaves whose numeric value they read.
+TEXT_LEAVES = tuple(p for p in LEAVES if p != "sensor_readings")
+NUMBER_LEAVES = ("timestamp", "maintenance_due") + tuple(f"sensor_readings.{r}" for r in S.READINGS)
 
 
 def _decoded(lines: DataFrame, text_col: str) -> DataFrame:
@@ -106,8 +109,8 @@ def _decoded(lines: DataFrame, text_col: str) -> DataFrame:
     return typed.select(
         *keep, "is_json", "is_object",
         *[F.col(f"`t:{p}`") for p in LEAVES],
-        *[J.text_of(F.col(f"`x:{p}`"), F.col(f"`t:{p}`")).alias(f"s:{p}") for p in LEAVES],
-        *[J.number_of(F.col(f"`x:{p}`"), F.col(f"`t:{p}`")).alias(f"n:{p}") for p in LEAVES],
+        *[J.text_of(F.col(f"`x:{p}`"), F.col(f"`t:{p}`")).alias(f"s:{p}") for p in TEXT_LEAVES],
+        *[J.number_of(F.col(f"`x:{p}`"), F.col(f"`t:{p}`")).alias(f"n:{p}") for p in NUMBER_LEAVES],
     )
 
 
