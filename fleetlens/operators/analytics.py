@@ -234,13 +234,15 @@ def _latest_state_key() -> Column:
     return F.struct(
         (-ts_us).alias("neg_ts"),
         F.when(F.col("status") == "error", 0).otherwise(1).alias("status_rank"),
-        F.col("status").isNull().alias("status_null"),
-        F.col("status").alias("status_key"),
         F.col("error_code").isNull().alias("code_null"),
         F.col("error_code").alias("code_key"),
         F.col("location").isNull().alias("loc_null"),
         F.col("location").alias("loc_key"),
         md_rank.alias("md_rank"),
+        # Only rows equal in all of the above but their status remain; any
+        # fixed order keeps the answer deterministic.
+        F.col("status").isNull().alias("status_null"),
+        F.col("status").alias("status_key"),
     )
 
 
@@ -250,8 +252,9 @@ FROM (
   SELECT *, row_number() OVER (
     PARTITION BY equipment_id
     ORDER BY timestamp DESC, CASE WHEN status = 'error' THEN 0 ELSE 1 END,
-             status NULLS LAST, error_code NULLS LAST, location NULLS LAST,
-             CASE WHEN maintenance_due THEN 0 WHEN NOT maintenance_due THEN 1 ELSE 2 END) AS rn
+             error_code NULLS LAST, location NULLS LAST,
+             CASE WHEN maintenance_due THEN 0 WHEN NOT maintenance_due THEN 1 ELSE 2 END,
+             status NULLS LAST) AS rn
   FROM diagnostics WHERE timestamp IS NOT NULL)
 WHERE rn = 1
 """

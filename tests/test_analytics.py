@@ -69,3 +69,27 @@ def test_top_k_tie_keeps_smaller_code(spark):
     df = spark.createDataFrame(rows, "error_code string")
     got = [tuple(r) for r in A.top_failure_types(df, 2).collect()]
     assert got == [("E1", 3), ("E2", 2)]
+
+
+def test_latest_state_tie_rule(spark):
+    import datetime as dt
+
+    from fleetlens import schema as S
+
+    t = dt.datetime(2024, 3, 1, 12)
+    # Made-up rows all at the same instant: 'error' wins, then the smaller code,
+    # the smaller factory, then a due flag.
+    rows = [
+        (t, "CNC-001", "operational", "E001", None, "Factory-A", True, "b"),
+        (t, "CNC-001", "error", "E200", None, "Factory-B", False, "b"),
+        (t, "CNC-001", "error", "E100", None, "Factory-C", None, "b"),
+        (t, "CNC-001", "error", "E100", None, "Factory-B", None, "b"),
+        (t, "CNC-001", "error", "E100", None, "Factory-B", True, "b"),
+        (t - dt.timedelta(hours=1), "CNC-001", "error", "E000", None, "Factory-A", True, "b"),
+        (t, "ROBOT-001", "idle", "E002", None, "Factory-A", None, "b"),
+        (t, "ROBOT-001", "operational", "E001", None, "Factory-A", None, "b"),
+    ]
+    df = spark.createDataFrame(rows, S.DIAGNOSTICS_SCHEMA)
+    got = {r["equipment_id"]: tuple(r)[1:] for r in A.current_status_per_machine(df).collect()}
+    assert got["CNC-001"] == (t, "error", "E100", "Factory-B", True)
+    assert got["ROBOT-001"] == (t, "operational", "E001", "Factory-A", None)
