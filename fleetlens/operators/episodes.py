@@ -280,3 +280,44 @@ def maintenance_backlog(diag: DataFrame) -> DataFrame:
         "flagged_since",
         _hours_between(F.col("flagged_since"), F.col("last_seen")).alias("hours_flagged"),
     )
+
+
+def machine_health_scorecard(diag: DataFrame) -> DataFrame:
+    """One row per machine: load, error rate, failure episodes, MTBF, latest state,
+    hours flagged for maintenance and temperature anomalies.
+
+    Each part is a per-machine aggregate (one row per machine), so the joins
+    are between small tables keyed by machine.
+    """
+    from fleetlens.operators.stats import sensor_zscore_anomalies
+
+    base = diag.groupBy("equipment_id").agg(
+        F.count(F.lit(1)).alias("rows"),
+        (F.count_if(F.col("status") == "error") / F.count(F.lit(1))).alias("error_rate"),
+    )
+    mtbf = mean_time_between_failures(diag).select("equipment_id", "episodes", "mtbf_hours")
+    latest = A.current_status_per_machine(diag).select(
+        "equipment_id", "last_seen", F.col("status").alias("latest_status"), "maintenance_due"
+    )
+    backlog = maintenance_backlog(diag).select("equipment_id", "hours_flagged")
+    anomalies = (
+        sensor_zscore_anomalies(diag).groupBy("equipment_id").agg(F.count(F.lit(1)).alias("temperature_anomalies"))
+    )
+    out = (
+        base.join(mtbf, "equipment_id", "left")
+        .join(latest, "equipment_id", "left")
+        .join(backlog, "equipment_id", "left")
+        .join(anomalies, "equipment_id", "left")
+    )
+    return out.select(
+        "equipment_id",
+        "rows",
+        "error_rate",
+        F.coalesce("episodes", F.lit(0)).alias("episodes"),
+        "mtbf_hours",
+        "last_seen",
+        "latest_status",
+        "maintenance_due",
+        F.coalesce("hours_flagged", F.lit(0.0)).alias("hours_flagged"),
+        F.coalesce("temperature_anomalies", F.lit(0)).cast("long").alias("temperature_anomalies"),
+    )

@@ -378,3 +378,13 @@ def failure_forecast(spark: SparkSession, root: str) -> DataFrame:
 
 def machine_profile_clusters(spark: SparkSession, root: str) -> DataFrame:
     return M.machine_profile_clusters(_diag(spark, root))
+
+
+# ---- further fleet reports -----------------------------------------------------------
+
+def machine_health_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    return E.machine_health_scorecard(_diag(spark, root))
+
+
+def gateway_lag_trend(spark: SparkSession, root: str) -> DataFrame:
+    return L.gateway_lag_trend(_landing(spark, root))

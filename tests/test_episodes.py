@@ -73,3 +73,19 @@ def test_neighbours_cross_empty_buckets(spark):
     got = sorted((r["ts"].hour, r["prev"] and r["prev"]["ts"].hour, r["next"] and r["next"]["ts"].hour)
                  for r in Q.with_neighbours(df, "k", "ts", [], following=True).collect())
     assert got == [(0, None, 5), (5, 0, 6), (6, 5, None)]
+
+
+def test_scorecard_agrees_with_its_parts(spark, data_dir):
+    from fleetlens.operators import analytics as A
+    from fleetlens.operators import stats as ST
+
+    diag = tables.diagnostics(spark, os.path.join(data_dir, "sf0.01"))
+    card = {r["equipment_id"]: r for r in E.machine_health_scorecard(diag).collect()}
+    perf = {r["equipment_id"]: r["total_readings"] for r in A.equipment_performance(diag).collect()}
+    assert {k: v["rows"] for k, v in card.items()} == perf
+    mtbf = {r["equipment_id"]: r["episodes"] for r in E.mean_time_between_failures(diag).collect()}
+    assert all(card[k]["episodes"] == mtbf.get(k, 0) for k in card)
+    anomalies = {}
+    for r in ST.sensor_zscore_anomalies(diag).collect():
+        anomalies[r["equipment_id"]] = anomalies.get(r["equipment_id"], 0) + 1
+    assert all(card[k]["temperature_anomalies"] == anomalies.get(k, 0) for k in card)

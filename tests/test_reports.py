@@ -224,3 +224,19 @@ def test_schema_drift_and_reconciliation(spark, judged, root):
     want = [(d, a, len(b), c, e) for d, (a, b, c, e) in days.items()]
     got = rows_of_spark(L.raw_vs_warehouse_reconciliation(landing, tables.diagnostics(spark, root)))
     assert_same_rows(got, want)
+
+
+def test_gateway_lag_trend_summarises_file_lags(spark, sf01):
+    landing = tables.log_lines(spark, sf01)
+    lags = {}
+    for r in L.file_landing_lag(landing).collect():
+        key = ("/".join(r["source_file"].split("/")[:2]), r["landed_at"].date())
+        lags.setdefault(key, []).append(r["lag_seconds"])
+    got = {(r["gateway"], r["day"]): r for r in L.gateway_lag_trend(landing).collect()}
+    assert set(got) == set(lags)
+    for k, v in lags.items():
+        v = sorted(v)
+        r = got[k]
+        assert r["files"] == len(v) and r["max_lag_seconds"] == v[-1]
+        assert r["median_lag_seconds"] == v[(len(v) + 1) // 2 - 1]
+        assert r["late_files"] == sum(1 for x in v if x > 86400)
