@@ -69,7 +69,7 @@ def _fail(cond: Column, field: str, rule: str) -> Column:
     return F.when(cond, F.struct(F.lit(field).alias("field"), F.lit(rule).alias("rule")))
 
 
-def _barrier(df: DataFrame) -> DataFrame:
+def barrier(df: DataFrame) -> DataFrame:
     """Stop the optimizer from copying expensive expressions into later filters.
 
     Filters on columns produced by a generator are never pushed below it, so
@@ -85,7 +85,7 @@ TEXT_LEAVES = tuple(p for p in LEAVES if p != "sensor_readings")
 NUMBER_LEAVES = ("timestamp", "maintenance_due") + tuple(f"sensor_readings.{r}" for r in S.READINGS)
 
 
-def _decoded(lines: DataFrame, text_col: str) -> DataFrame:
+def decode_leaves(lines: DataFrame, text_col: str) -> DataFrame:
     """Parse once, then split every record leaf into JSON type, text and number.
 
     Columns ``t:<leaf>``, ``s:<leaf>`` and ``n:<leaf>`` are each decoded from
@@ -93,7 +93,7 @@ def _decoded(lines: DataFrame, text_col: str) -> DataFrame:
     """
     keep = list(lines.columns)
     text = F.col(text_col)
-    parsed = _barrier(spread_for_cpu(lines).withColumn("_env", J.parse_envelope(text)))
+    parsed = barrier(spread_for_cpu(lines).withColumn("_env", J.parse_envelope(text)))
     env = F.col("_env")
     located = parsed.select(
         *keep,
@@ -114,15 +114,15 @@ def _decoded(lines: DataFrame, text_col: str) -> DataFrame:
     )
 
 
-def _t(p: str) -> Column:
+def leaf_type(p: str) -> Column:
     return F.col(f"`t:{p}`")
 
 
-def _s(p: str) -> Column:
+def leaf_text(p: str) -> Column:
     return F.col(f"`s:{p}`")
 
 
-def _n(p: str) -> Column:
+def leaf_number(p: str) -> Column:
     return F.col(f"`n:{p}`")
 
 
@@ -131,7 +131,7 @@ def _v(p: str) -> Column:
 
 
 def _present(p: str) -> Column:
-    return _t(p).isNotNull() & (_t(p) != "null")
+    return leaf_type(p).isNotNull() & (leaf_type(p) != "null")
 
 
 def assess(lines: DataFrame, text_col: str = "line") -> DataFrame:
@@ -147,30 +147,30 @@ def assess(lines: DataFrame, text_col: str = "line") -> DataFrame:
     so each generated method stays small enough for the JIT compiler.
     """
     keep = list(lines.columns)
-    decoded = _decoded(lines, text_col)
+    decoded = decode_leaves(lines, text_col)
 
     values = {
-        "timestamp": J.lenient_timestamp(_t("timestamp"), _s("timestamp"), _n("timestamp")),
-        "maintenance_due": J.lenient_boolean(_t("maintenance_due"), _s("maintenance_due"), _n("maintenance_due")),
+        "timestamp": J.lenient_timestamp(leaf_type("timestamp"), leaf_text("timestamp"), leaf_number("timestamp")),
+        "maintenance_due": J.lenient_boolean(leaf_type("maintenance_due"), leaf_text("maintenance_due"), leaf_number("maintenance_due")),
     }
     for f in S.STRING_FIELDS:
-        values[f] = J.strict_string(_t(f), _s(f))
+        values[f] = J.strict_string(leaf_type(f), leaf_text(f))
     for r in S.READINGS:
         p = f"sensor_readings.{r}"
-        values[p] = J.lenient_double(_t(p), _s(p), _n(p))
+        values[p] = J.lenient_double(leaf_type(p), leaf_text(p), leaf_number(p))
     coerced = decoded.select(
         *keep, "is_json", "is_object",
-        *[_t(p) for p in LEAVES],
+        *[leaf_type(p) for p in LEAVES],
         *[v.alias(f"v:{k}") for k, v in values.items()],
     )
 
-    sr_object = _t("sensor_readings") == "object"
+    sr_object = leaf_type("sensor_readings") == "object"
     failures = []
     for f in S.RECORD_FIELDS:
         if f in S.REQUIRED_FIELDS:
             failures.append(_fail(~_present(f), f, "required"))
         if f in S.STRING_FIELDS:
-            failures.append(_fail(_present(f) & (_t(f) != "string"), f, "type"))
+            failures.append(_fail(_present(f) & (leaf_type(f) != "string"), f, "type"))
         elif f == "sensor_readings":
             failures.append(_fail(_present(f) & ~sr_object, f, "type"))
             for r in S.READINGS:
@@ -197,9 +197,9 @@ def assess(lines: DataFrame, text_col: str = "line") -> DataFrame:
         _fail(_v("location").isNotNull() & ~_v("location").isin(*S.LOCATIONS), "location", "pattern"),
     ]
     # Cross-field only judges a status and a code that are themselves sound.
-    code_sound = _t("error_code").isNull() | (_t("error_code") == "null") | code_ok
+    code_sound = leaf_type("error_code").isNull() | (leaf_type("error_code") == "null") | code_ok
     contradiction = (
-        ((_v("status") == "error") & (_t("error_code") == "null"))
+        ((_v("status") == "error") & (leaf_type("error_code") == "null"))
         | ((_v("status") == "operational") & _v("error_code").isNotNull())
     )
     failures.append(_fail(status_ok & code_sound & contradiction, "error_code", "cross_field"))
@@ -228,7 +228,7 @@ def assess(lines: DataFrame, text_col: str = "line") -> DataFrame:
     out = judged.withColumn("verdict", verdict).select(
         *keep, "is_object", "failures", *S.RECORD_COLUMNS, "has_timestamp", "verdict"
     )
-    return _barrier(out)
+    return barrier(out)
 
 
 def judged_lines(landing: DataFrame) -> DataFrame:
