@@ -176,3 +176,21 @@ def test_views_answer_status_query(spark, diag):
     want = dict(diag.groupBy("status").count().collect())
     assert got == want
     assert spark.sql("SELECT count(*) FROM telemetry").collect()[0][0] == diag.count()
+
+
+def test_append_matches_nested_fields_by_name(spark, diag):
+    location = fresh_path(spark, "t-nested")
+    name = "t_nested_" + location.rsplit("-", 1)[-1]
+    P.create_warehouse_table(spark, name, location)
+    sr = F.col("sensor_readings")
+    # Same rows, with readings' fields and the top-level columns in another order.
+    shuffled = diag.select(
+        "batch_id", "maintenance_due",
+        F.when(sr.isNotNull(), F.struct(sr["power_consumption"].alias("power_consumption"),
+                                        sr["temperature"].alias("temperature"),
+                                        sr["vibration"].alias("vibration"))).alias("sensor_readings"),
+        "location", "error_code", "status", "equipment_id", "timestamp",
+    )
+    P.append_by_name(shuffled, name)
+    back = spark.table(name).select(*diag.columns)
+    assert back.exceptAll(diag).count() == 0 and diag.exceptAll(back).count() == 0
