@@ -22,7 +22,9 @@ from pyspark.sql import functions as F
 
 from fleetlens import schema as S
 from fleetlens.operators import analytics as A
+from fleetlens.functions.jsonvalue import epoch_ntz
 from fleetlens.operators import validation as V
+from fleetlens.operators.sequence import epoch_micros
 from fleetlens.sources.files import lines_of_files
 
 
@@ -161,10 +163,12 @@ def windowed_average_stream(
     Records later than ``watermark`` behind the newest record time seen are
     dropped; a window is written once the watermark passes its end.
     """
+    # Watermarks need an instant (TIMESTAMP); record times are UTC wall times,
+    # so they are moved through epoch microseconds, whatever the session zone.
     records = (
         V.judged_lines(landing)
         .filter((F.col("verdict") == S.VALID))
-        .select(F.col("timestamp").cast("timestamp").alias("event_time"), "location", "sensor_readings")
+        .select(F.timestamp_micros(epoch_micros(F.col("timestamp"))).alias("event_time"), "location", "sensor_readings")
         .withWatermark("event_time", watermark)
     )
     agg = records.groupBy(F.window("event_time", window).alias("w"), "location").agg(
@@ -172,8 +176,8 @@ def windowed_average_stream(
         *[F.avg(F.col("sensor_readings")[r]).alias(f"avg_{r}") for r in S.READINGS],
     )
     flat = agg.select(
-        F.col("w.start").cast("timestamp_ntz").alias("window_start"),
-        F.col("w.end").cast("timestamp_ntz").alias("window_end"),
+        F.timestamp_add("MICROSECOND", F.unix_micros(F.col("w.start")), epoch_ntz()).alias("window_start"),
+        F.timestamp_add("MICROSECOND", F.unix_micros(F.col("w.end")), epoch_ntz()).alias("window_end"),
         "location",
         "n",
         *[f"avg_{r}" for r in S.READINGS],

@@ -109,3 +109,20 @@ def test_stream_state_keeps_latest_by_record_time(spark):
     row = spark.read.parquet(out).collect()
     assert len(row) == 1 and row[0]["status"] == "operational"
     assert row[0]["last_seen"] == dt.datetime(2024, 3, 1, 12)
+
+
+def test_windowed_averages_close_windows_behind_the_watermark(spark):
+    drops = tempfile.mkdtemp(prefix="fleetlens-window-")
+    out, ckpt = fresh_path(spark, "t-window"), fresh_path(spark, "t-window-ckpt")
+    t0 = dt.datetime(2024, 3, 1, 13)
+    early = [("gw/a.jsonl", i + 1, GOOD.replace("10:00:00Z", f"10:0{i}:00Z"), t0) for i in range(3)]
+    later = [("gw/b.jsonl", 1, GOOD.replace("10:00:00Z", "13:00:00Z"), t0),
+             ("gw/b.jsonl", 2, GOOD.replace("10:00:00Z", "08:00:00Z"), t0)]
+    spark.createDataFrame(early, S.LANDING_SCHEMA).write.mode("append").parquet(drops)
+    LS.windowed_average_stream(LS.drops_stream(spark, drops), out, ckpt)
+    spark.createDataFrame(later, S.LANDING_SCHEMA).write.mode("append").parquet(drops)
+    LS.windowed_average_stream(LS.drops_stream(spark, drops), out, ckpt)
+    rows = spark.read.parquet(out).collect()
+    # The 10:00 window closes once 13:00 is seen; the 08:00 record's window closed
+    # before it arrived (watermark 09:02 after the first run), so it is dropped.
+    assert [(r["window_start"], r["n"]) for r in rows] == [(dt.datetime(2024, 3, 1, 10), 3)]
