@@ -2,8 +2,6 @@
 
 import collections
 import datetime as dt
-import json
-import math
 import os
 
 import pytest
