@@ -98,30 +98,60 @@ GROUP BY m.equipment_id
 """
 
 
-def exact_sensor_percentiles(diag: DataFrame, percents: tuple[int, ...] = (50, 95)) -> DataFrame:
+def exact_sensor_percentiles(
+    diag: DataFrame, percents: tuple[int, ...] = (50, 95), accuracy: int = 10_000
+) -> DataFrame:
     """Nearest-rank percentiles (value at position ceil(p*n)) of each reading per machine.
 
-    Values are counted per (machine, reading, value) first; the running
-    count then walks the distinct values in order.  A busy machine adds rows
-    to the count, not to the sort.
+    Exact, in two passes whose per-task memory stays bounded however many
+    rows one machine has:
+
+    1. a Greenwald-Khanna sketch per (machine, reading) gives values ``lo``
+       and ``hi`` at ranks p -/+ 3/``accuracy`` of n, so the exact answer lies
+       in [lo, hi];
+    2. every value is then counted once per percentile as "below lo" or as
+       itself when inside [lo, hi]; walking those counts in value order finds
+       the first value whose running count reaches ceil(p*n).  Only the band,
+       about 6n/``accuracy`` values, is ever sorted.
     """
-    counts = (
-        _long_readings(diag)
-        .groupBy("equipment_id", "reading", "value")
-        .agg(F.count(F.lit(1)).alias("c"))
+    eps = 1.0 / accuracy
+    long = _long_readings(diag)
+    qs = [q for p in percents for q in (max(0.0, p / 100 - 3 * eps), min(1.0, p / 100 + 3 * eps))]
+    sketch = long.groupBy("equipment_id", "reading").agg(
+        F.count(F.lit(1)).alias("n"), F.percentile_approx("value", qs, accuracy).alias("_q")
     )
-    w = Window.partitionBy("equipment_id", "reading")
-    ordered = w.orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
-    cum = counts.withColumn("cum", F.sum("c").over(ordered)).withColumn("n", F.sum("c").over(w))
-    # Integer form of ceil(p * n / 100), free of floating-point rounding.
-    picks = [
-        F.min(F.when(F.col("cum") >= F.floor((F.col("n") * p + 99) / 100), F.col("value"))).alias(f"p{p}")
+    bounds = sketch.select(
+        "equipment_id",
+        "reading",
+        "n",
+        *[F.col("_q")[2 * i].alias(f"lo{p}") for i, p in enumerate(percents)],
+        *[F.col("_q")[2 * i + 1].alias(f"hi{p}") for i, p in enumerate(percents)],
+    )
+    banded = join_small(long, bounds, ["equipment_id", "reading"])
+    # One row per (value, percentile) that matters: NULL stands for "below the band".
+    pieces = F.array(*[
+        F.when(
+            F.col("value") <= F.col(f"hi{p}"),
+            F.struct(F.lit(p).alias("p"), F.when(F.col("value") >= F.col(f"lo{p}"), F.col("value")).alias("v")),
+        )
         for p in percents
-    ]
-    per = cum.groupBy("equipment_id", "reading").agg(*picks)
-    wide = per.groupBy("equipment_id").agg(
+    ])
+    counted = (
+        banded.select("equipment_id", "reading", "n", F.inline(F.array_compact(pieces)))
+        .groupBy("equipment_id", "reading", "n", "p", "v")
+        .agg(F.count(F.lit(1)).alias("c"))
+    )
+    w = Window.partitionBy("equipment_id", "reading", "p").orderBy(F.asc_nulls_first("v"))
+    rank = F.floor((F.col("n") * F.col("p") + 99) / 100)
+    hits = (
+        counted.withColumn("cum", F.sum("c").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+        .filter(F.col("v").isNotNull() & (F.col("cum") >= rank))
+        .groupBy("equipment_id", "reading", "p")
+        .agg(F.min("v").alias("value"))
+    )
+    wide = hits.groupBy("equipment_id").agg(
         *[
-            F.max(F.when(F.col("reading") == r, F.col(f"p{p}"))).alias(f"p{p}_{r}")
+            F.max(F.when((F.col("reading") == r) & (F.col("p") == p), F.col("value"))).alias(f"p{p}_{r}")
             for r in S.READINGS
             for p in percents
         ]

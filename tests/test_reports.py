@@ -238,3 +238,20 @@ def test_gateway_lag_trend_summarises_file_lags(spark, sf01):
         assert r["files"] == len(v) and r["max_lag_seconds"] == v[-1]
         assert r["median_lag_seconds"] == v[(len(v) + 1) // 2 - 1]
         assert r["late_files"] == sum(1 for x in v if x > 86400)
+
+
+def test_exact_percentiles_hold_with_a_coarse_sketch(spark):
+    import random
+
+    rng = random.Random(5)
+    # Made-up readings: one machine with many continuous values, others small.
+    rows = [("HOT", (rng.random() * 100, rng.random(), rng.random() * 9)) for _ in range(3000)]
+    rows += [(f"M{i}", (float(i), None, 1.0)) for i in range(5) for _ in range(i + 1)]
+    df = spark.createDataFrame(rows, "equipment_id string, sensor_readings struct<temperature:double,vibration:double,power_consumption:double>")
+    got = {r["equipment_id"]: r for r in ST.exact_sensor_percentiles(df, accuracy=40).collect()}
+    for eq in {e for e, _ in rows}:
+        for j, name in enumerate(("temperature", "vibration", "power_consumption")):
+            vals = sorted(v[j] for e, v in rows if e == eq and v[j] is not None)
+            for p in (50, 95):
+                want = vals[(p * len(vals) + 99) // 100 - 1] if vals else None
+                assert got[eq][f"p{p}_{name}"] == want, (eq, name, p)
