@@ -107,7 +107,7 @@ WAREHOUSE_CONFORMANCE_AUDIT_SQL = _conformance_sql()
 
 
 def warehouse_conformance_audit(diag: DataFrame) -> DataFrame:
-    """Rows breaking each (field, rule) of the record contract."""
+    """Rows breaking each (field, rule) of the record rules."""
     return conformance_failures(diag).groupBy("field", "rule").agg(F.count(F.lit(1)).alias("n"))
 
 
