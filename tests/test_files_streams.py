@@ -126,3 +126,22 @@ def test_windowed_averages_close_windows_behind_the_watermark(spark):
     # The 10:00 window closes once 13:00 is seen; the 08:00 record's window closed
     # before it arrived (watermark 09:02 after the first run), so it is dropped.
     assert [(r["window_start"], r["n"]) for r in rows] == [(dt.datetime(2024, 3, 1, 10), 3)]
+
+
+def test_numbering_is_exact_across_many_splits(spark):
+    root = tempfile.mkdtemp(prefix="fleetlens-splits-")
+    lines = [GOOD.replace("CNC-001", f"CNC-{i % 1000:03d}") if i % 7 else "" for i in range(6000)]
+    _write(root, "g/big.jsonl", ("\r\n".join(lines) + "\r\n").encode())
+    _write(root, "g/small.jsonl", (GOOD + "\n\n" + GOOD).encode())
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", str(64 * 1024))
+    try:
+        got = files.file_lines(spark, root, keep_blank=True)
+        assert got.rdd.getNumPartitions() > 10
+        rows = {(r["source_file"], r["line_no"]): r["line"] for r in got.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert len(rows) == 6003
+    for i, text in enumerate(lines):
+        assert rows[("g/big.jsonl", i + 1)] == text
+    assert [rows[("g/small.jsonl", n)] for n in (1, 2, 3)] == [GOOD, "", GOOD]
