@@ -28,7 +28,7 @@ from fleetlens.operators.sequence import epoch_micros
 from fleetlens.sources.files import lines_of_files
 
 
-def drops_stream(spark: SparkSession, drops: str, files_per_batch: int = 20) -> DataFrame:
+def drops_stream(spark: SparkSession, drops: str, files_per_batch: int = 200) -> DataFrame:
     """Landing rows from Parquet drops, oldest files first."""
     return (
         spark.readStream.schema(S.LANDING_SCHEMA)
@@ -37,7 +37,7 @@ def drops_stream(spark: SparkSession, drops: str, files_per_batch: int = 20) ->
     )
 
 
-def jsonl_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 20) -> DataFrame:
+def jsonl_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 200) -> DataFrame:
     """Landing rows from raw ``.jsonl`` files under ``landing_dir`` (any depth)."""
     files = (
         spark.readStream.format("text")
@@ -76,27 +76,26 @@ def ingest_stream(landing: DataFrame, out: str, checkpoint: str) -> None:
     each micro-batch under its own ``epoch=<id>`` folder written with
     overwrite, so a replayed batch cannot duplicate rows.
     """
-    judged = V.judged_lines(landing)
-
     def write(batch: DataFrame, epoch: int) -> None:
-        batch.persist()
+        # Each micro-batch is a static frame, so validation can use every core.
+        judged = V.judged_lines(batch).persist()
         try:
             (
-                batch.filter(F.col("verdict") == S.VALID)
+                judged.filter(F.col("verdict") == S.VALID)
                 .select("source_file", "line_no", *S.RECORD_COLUMNS)
                 .write.mode("overwrite")
                 .parquet(f"{out}/records/epoch={epoch}")
             )
             (
-                batch.filter(F.col("verdict") != S.VALID)
+                judged.filter(F.col("verdict") != S.VALID)
                 .select("source_file", "line_no", "landed_at", "line", "verdict", reasons(F.col("failures")).alias("reasons"))
                 .write.mode("overwrite")
                 .parquet(f"{out}/quarantine/epoch={epoch}")
             )
         finally:
-            batch.unpersist()
+            judged.unpersist()
 
-    _run(judged.writeStream.foreachBatch(write), checkpoint)
+    _run(landing.writeStream.foreachBatch(write), checkpoint)
 
 
 def ingested_records(spark: SparkSession, out: str) -> DataFrame:
