@@ -20,7 +20,7 @@ from fleetlens.operators.sequence import (
     trailing_window_sums,
     with_neighbours,
 )
-from fleetlens.operators.stats import sensor_zscore_anomalies
+from fleetlens.operators.stats import SENSOR_ZSCORE_ANOMALIES_SQL, sensor_zscore_anomalies
 
 _HOUR_US = 3_600_000_000.0
 
@@ -282,6 +282,27 @@ def maintenance_backlog(diag: DataFrame) -> DataFrame:
     )
 
 
+MACHINE_HEALTH_SCORECARD_SQL = """
+WITH base AS (
+  SELECT equipment_id, count(*) AS rows,
+         count(*) FILTER (WHERE status = 'error') / count(*) AS error_rate
+  FROM diagnostics GROUP BY equipment_id),
+mtbf AS (""" + MEAN_TIME_BETWEEN_FAILURES_SQL + """),
+latest AS (""" + A.CURRENT_STATUS_PER_MACHINE_SQL + """),
+backlog AS (""" + MAINTENANCE_BACKLOG_SQL + """),
+anomalies AS (
+  SELECT equipment_id, count(*) AS n FROM (""" + SENSOR_ZSCORE_ANOMALIES_SQL + """) GROUP BY equipment_id)
+SELECT b.equipment_id, b.rows, b.error_rate, coalesce(m.episodes, 0) AS episodes, m.mtbf_hours,
+       l.last_seen, l.status AS latest_status, l.maintenance_due,
+       coalesce(k.hours_flagged, 0.0) AS hours_flagged, coalesce(a.n, 0) AS temperature_anomalies
+FROM base b
+LEFT JOIN mtbf m ON b.equipment_id = m.equipment_id
+LEFT JOIN latest l ON b.equipment_id = l.equipment_id
+LEFT JOIN backlog k ON b.equipment_id = k.equipment_id
+LEFT JOIN anomalies a ON b.equipment_id = a.equipment_id
+"""
+
+
 def machine_health_scorecard(diag: DataFrame) -> DataFrame:
     """One row per machine: load, error rate, failure episodes, MTBF, latest state,
     hours flagged for maintenance and temperature anomalies.

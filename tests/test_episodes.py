@@ -20,6 +20,7 @@ CASES = [
     (E.machine_reporting_gaps, E.MACHINE_REPORTING_GAPS_SQL),
     (E.rolling_temperature_average, E.ROLLING_TEMPERATURE_AVERAGE_SQL),
     (E.maintenance_backlog, E.MAINTENANCE_BACKLOG_SQL),
+    (E.machine_health_scorecard, E.MACHINE_HEALTH_SCORECARD_SQL),
 ]
 
 
