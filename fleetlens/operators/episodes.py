@@ -15,10 +15,10 @@ from fleetlens.operators import analytics as A
 from fleetlens.operators.joins import join_small
 from fleetlens.operators.sequence import (
     HOUR_SECONDS,
+    adjacent_pairs,
     epoch_micros,
     label_runs,
     trailing_window_sums,
-    with_neighbours,
 )
 from fleetlens.operators.stats import SENSOR_ZSCORE_ANOMALIES_SQL, sensor_zscore_anomalies
 
@@ -137,12 +137,10 @@ FROM marked WHERE prev_status IS NOT NULL GROUP BY from_status, to_status
 
 def status_transitions(diag: DataFrame, bucket_seconds: int = HOUR_SECONDS) -> DataFrame:
     """Counts of (status, next status) over consecutive instants of each machine."""
-    seq = with_neighbours(status_instants(diag), "equipment_id", "timestamp", ["status"], bucket_seconds)
-    return (
-        seq.filter(F.col("prev").isNotNull())
-        .groupBy(F.col("prev.status").alias("from_status"), F.col("status").alias("to_status"))
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
+    pairs = adjacent_pairs(status_instants(diag), "equipment_id", "timestamp", ["status"], bucket_seconds)
+    return pairs.groupBy(
+        F.col("prev.status").alias("from_status"), F.col("cur.status").alias("to_status")
+    ).agg(F.count(F.lit(1)).alias("n"))
 
 
 MAINTENANCE_FLAG_CHANGES_SQL = """
@@ -165,9 +163,9 @@ def maintenance_flag_changes(diag: DataFrame, bucket_seconds: int = HOUR_SECONDS
         .groupBy("equipment_id", "timestamp")
         .agg(F.bool_or("maintenance_due").alias("flag"))
     )
-    seq = with_neighbours(flags, "equipment_id", "timestamp", ["flag"], bucket_seconds)
-    return seq.filter(F.col("flag") & (F.col("prev.flag") == F.lit(False))).select(
-        "equipment_id", F.col("timestamp").alias("flagged_at"), F.col("prev.timestamp").alias("previous_ts")
+    pairs = adjacent_pairs(flags, "equipment_id", "timestamp", ["flag"], bucket_seconds)
+    return pairs.filter(F.col("cur.flag") & ~F.col("prev.flag")).select(
+        "equipment_id", F.col("cur.timestamp").alias("flagged_at"), F.col("prev.timestamp").alias("previous_ts")
     )
 
 
@@ -190,12 +188,12 @@ def machine_reporting_gaps(
         .agg(F.count(F.lit(1)).alias("_n"))
         .drop("_n")
     )
-    seq = with_neighbours(times, "equipment_id", "timestamp", [], bucket_seconds)
-    hours = _hours_between(F.col("prev.timestamp"), F.col("timestamp"))
-    return seq.filter(F.col("prev").isNotNull() & (hours > gap_hours)).select(
+    pairs = adjacent_pairs(times, "equipment_id", "timestamp", [], bucket_seconds)
+    hours = _hours_between(F.col("prev.timestamp"), F.col("cur.timestamp"))
+    return pairs.filter(hours > gap_hours).select(
         "equipment_id",
         F.col("prev.timestamp").alias("gap_start"),
-        F.col("timestamp").alias("gap_end"),
+        F.col("cur.timestamp").alias("gap_end"),
         hours.alias("gap_hours"),
     )
 

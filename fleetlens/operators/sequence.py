@@ -165,3 +165,30 @@ def label_runs(
         F.when(on, run_start).alias("run_start"),
         F.coalesce("_next_in", "_next_first").alias("next_order"),
     )
+
+
+def adjacent_pairs(
+    df: DataFrame,
+    key: str,
+    order: str,
+    cols: list[str],
+    bucket_seconds: int = HOUR_SECONDS,
+) -> DataFrame:
+    """Every pair of consecutive rows of a key: columns ``key``, ``prev`` and ``cur``.
+
+    ``prev`` and ``cur`` are structs of (order, *cols).  Pairs inside a
+    (key, bucket) come from a window; pairs that cross a bucket edge come from
+    the per-bucket summary alone (last row of one bucket, first of the next),
+    so the rows are never joined back.  Rows must be unique per (key, order).
+    """
+    payload = F.struct(F.col(order).alias(order), *[F.col(c) for c in cols])
+    b = df.select(key, time_bucket(F.col(order), bucket_seconds).alias("_bucket"), payload.alias("cur"))
+    w = Window.partitionBy(key, "_bucket").orderBy(F.col("cur")[order])
+    inside = b.withColumn("prev", F.lag("cur").over(w)).filter(F.col("prev").isNotNull())
+    edges = b.groupBy(key, "_bucket").agg(
+        F.min_by("cur", F.col("cur")[order]).alias("_first"), F.max_by("cur", F.col("cur")[order]).alias("_last")
+    )
+    across = edges.select(
+        key, F.lag("_last").over(Window.partitionBy(key).orderBy("_bucket")).alias("prev"), F.col("_first").alias("cur")
+    ).filter(F.col("prev").isNotNull())
+    return inside.select(key, "prev", "cur").unionByName(across)
