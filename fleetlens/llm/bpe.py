@@ -53,9 +53,9 @@ class Vocabulary:
             self.endings.add_word(token.decode("latin-1"), (rank, len(token)))
         self.endings.make_automaton()
         self.edges = Memo(self._edges, len(self.ranks))
-        self.separate = Memo(self._separate, 1_000_000)
-        self.pieces = Memo(self._piece_ids, 500_000)
-        self.words = Memo(self._word_ids, 500_000)
+        self.separate = Memo(self._separate, 400_000)
+        self.pieces = Memo(self._piece_ids, 250_000)
+        self.words = Memo(self._word_ids, 250_000)
 
     def merge(self, data: bytes, keep: int) -> list[bytes]:
         """Lowest-rank-first merging of a token's bytes until ``keep`` parts are left."""
