@@ -4,7 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetlens.llm import bpe, packing, personal_data, quality
+from fleetlens.llm import (
+    bpe,
+    lines,
+    near_duplicates,
+    packing,
+    personal_data,
+    quality,
+    repeats,
+    search,
+    secrets,
+    toxicity,
+)
 
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
@@ -29,3 +40,33 @@ def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
 def quality_ledger(spark: SparkSession, root: str) -> DataFrame:
     """Quality measurements, failed rules and verdicts of every document."""
     return quality.quality_report(documents(spark, root))
+
+
+def repeated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Lines that occur again, exactly or with one edit, anywhere in the corpus."""
+    return lines.line_report(documents(spark, root))
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The ten best BM25 matches for every hundredth document."""
+    return search.similar_documents(documents(spark, root))
+
+
+def near_duplicate_classes(spark: SparkSession, root: str) -> DataFrame:
+    """The near-duplicate class of every document."""
+    return near_duplicates.class_report(documents(spark, root))
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity score of every document, learned from the labelled ones."""
+    return toxicity.toxicity_report(documents(spark, root), spark.read.parquet(f"{root}/labels.parquet"))
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without passages that occur elsewhere."""
+    return repeats.repeat_digests(documents(spark, root))
+
+
+def secret_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Secrets in every text: known shapes and random-looking strings."""
+    return secrets.secret_digests(documents(spark, root))

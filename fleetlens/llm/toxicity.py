@@ -67,7 +67,7 @@ class Transducers:
         self.closed = {w: s for s, ws in (
             ("target", TARGETS), ("negation", NEGATIONS), ("report", REPORTS)) for w in ws.split()}
         self.closed |= dict.fromkeys(THREATS.split(), THREAT_WEIGHT) | dict.fromkeys(".!?;\n", "end")
-        self.symbols = Memo(self.symbol, 500_000)
+        self.symbols = Memo(self.symbol, 250_000)
 
     def symbol(self, word: str) -> str | float | None:
         """A class name, the weight of an insult or threat, or None."""
@@ -145,7 +145,7 @@ def fit_curve(rows: list[tuple[float, int, int]]) -> tuple[float, float, float]:
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(x @ beta, -30, 30)))
         # The ridge keeps the curve finite when the classes are fully apart.
-        step = np.linalg.solve(x.T @ (x * (p * (1 - p))[:, None]) + 0.1 * np.eye(3), x.T @ (y - p) - 0.1 * beta)
+        step = np.linalg.solve(x.T @ (x * (p * (1 - p))[:, None]) + np.eye(3), x.T @ (y - p) - beta)
         beta += step
         if np.abs(step).max() < 1e-6:
             break
@@ -186,3 +186,9 @@ def toxicity_report(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """Per document: its fold, score and predicted label."""
     scored = score(documents.select("doc_id", "text"), learn(documents, labels))
     return scored.select("doc_id", (fold() == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def keep_harmless(df: DataFrame, grammar: Grammar, text: str = "text", least: float = 0.5) -> DataFrame:
+    """The rows of ``df`` whose score stays below ``least``, with all their columns."""
+    rows = df.select(F.struct(*map(F.col, df.columns)).alias("row"), F.col(text).alias("text"))
+    return score(rows, grammar).where(F.col("score") < least).select("row.*")
