@@ -35,8 +35,8 @@ SHINGLE = 5
 BANDS, ROWS = 24, 5
 REGISTERS = BANDS * ROWS
 THRESHOLD = 0.8
-#: Pairs whose registers agree less than this are not verified: over four standard errors below the threshold.
-LEAST_AGREEMENT = 0.64
+#: Pairs whose registers agree less than this are not verified: over three standard errors below the threshold.
+LEAST_AGREEMENT = 0.67
 #: Texts compared with each other in one task.
 BLOCK = 2000
 
@@ -144,10 +144,10 @@ def verified(pairs: DataFrame, keyed: DataFrame, threshold: float) -> DataFrame:
 
 
 def bucket_members(signed: DataFrame) -> DataFrame:
-    """(bucket, key, size) of every bucket with at least two texts."""
-    bands = F.explode(F.array(*(
+    """(bucket, band, key, size) of every bucket with at least two texts."""
+    bands = F.posexplode(F.array(*(
         F.xxhash64(F.lit(i), F.substring("signature", 2 * ROWS * i + 1, 2 * ROWS)) for i in range(BANDS))))
-    rows = signed.where("signature is not null").select("key", bands.alias("bucket"))
+    rows = signed.where("signature is not null").select("key", bands.alias("band", "bucket"))
     sizes = rows.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     return rows.join(sizes, "bucket")
 
@@ -159,40 +159,58 @@ def hub_pairs(members: DataFrame) -> DataFrame:
     return members.join(hubs, "bucket").select(F.col("hub.key").alias("a"), F.col("key").alias("b")).where("a <> b").distinct()
 
 
-def open_pairs(members: DataFrame, classes: DataFrame, signed: DataFrame) -> DataFrame:
-    """Candidate pairs in a common bucket whose texts are not connected yet.
+@F.arrow_udf(T.BinaryType())
+def shingle_set(column: pa.Array) -> pa.Array:
+    """The different shingles of each text as sorted 32-bit hashes."""
+    return pa.array([np.unique((shingles(t) >> np.uint64(32)).astype(np.uint32)).tobytes() for t in texts(column)], pa.binary())
+
+
+def open_links(members: DataFrame, classes: DataFrame, signed: DataFrame, keyed: DataFrame, threshold: float) -> DataFrame:
+    """Further links (a, b) between similar texts in a common bucket that the hubs left unconnected.
 
     A bucket is dealt into blocks and each pair of blocks is compared in one
-    task by signature, so only promising pairs become rows.
+    task: by signature, then exactly.  A pair is compared in the first bucket
+    it shares, and only if it would connect something new.
     """
     marked = members.join(classes, F.col("key") == F.col("node"), "left").select(
-        "bucket", "key", F.coalesce("component", "key").alias("component"))
-    spread = marked.groupBy("bucket").agg(
+        "bucket", "band", "key", F.coalesce("component", "key").alias("component"))
+    mixed = marked.groupBy("bucket").agg(
         F.count("*").alias("size"), F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
+    unsettled = stored(marked.join(mixed.select("bucket", "size"), "bucket"), "open-buckets")
+    wanted = unsettled.select("key").distinct()
+    sets = keyed.join(wanted, "key", "left_semi").groupBy("key").agg(F.min("text").alias("text")).select("key", shingle_set("text").alias("set"))
     blocks = F.ceil(F.col("size") / BLOCK).cast("int")
     own = F.pmod(F.xxhash64("key"), blocks).cast("int")
-    dealt = marked.join(spread, "bucket").join(signed, "key").select(
-        "bucket", "key", "component", "signature", own.alias("own"),
+    dealt = unsettled.join(signed.join(sets, "key"), "key").select(
+        "bucket", "band", "key", "component", "signature", "set", own.alias("own"),
         F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
-    grouped = dealt.groupBy("bucket", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
 
     def compare(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
         labels = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint16).reshape(-1, REGISTERS)
-        keys, own = table["key"].to_pylist(), table["own"].to_numpy()
-        component = table["component"].combine_chunks().dictionary_encode().indices.to_numpy()
+        keys, own, band = table["key"].to_pylist(), table["own"].to_numpy(), table["band"][0].as_py()
+        sets = [np.frombuffer(x, np.uint32) for x in table["set"].to_pylist()]
+        group = table["component"].combine_chunks().dictionary_encode().indices.to_numpy().copy()
         crossing = own.min() != own.max()
-        pairs = []
+        links = []
         for i in range(len(keys) - 1):
             rest = slice(i + 1, None)
-            near = (labels[rest] == labels[i]).mean(axis=1) >= LEAST_AGREEMENT
-            near &= component[rest] != component[i]
+            near = group[rest] != group[i]
             if crossing:
                 near &= own[rest] != own[i]
-            pairs += [(min(keys[i], keys[j]), max(keys[i], keys[j])) for j in i + 1 + np.flatnonzero(near)]
-        return pa.table({"a": pa.array([p[0] for p in pairs], pa.binary()), "b": pa.array([p[1] for p in pairs], pa.binary())})
+            others = i + 1 + np.flatnonzero(near)
+            equal = labels[others] == labels[i]
+            first = equal.reshape(-1, BANDS, ROWS).all(axis=2).argmax(axis=1) == band
+            for j in others[first & (equal.mean(axis=1) >= LEAST_AGREEMENT)].tolist():
+                if group[i] != group[j]:
+                    common = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
+                    if common >= threshold * (len(sets[i]) + len(sets[j]) - common):
+                        group[group == group[j]] = group[i]
+                        links.append((keys[i], keys[j]))
+        return pa.table({"a": pa.array([x[0] for x in links], pa.binary()), "b": pa.array([x[1] for x in links], pa.binary())})
 
-    return grouped.applyInArrow(compare, "a binary, b binary").distinct()
+    return dealt.groupBy("bucket", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")).applyInArrow(
+        compare, "a binary, b binary")
 
 
 def duplicate_classes(df: DataFrame, key: str = "doc_id", text: str = "text", threshold: float = THRESHOLD) -> DataFrame:
@@ -206,8 +224,8 @@ def duplicate_classes(df: DataFrame, key: str = "doc_id", text: str = "text", th
         F.min("signature").alias("signature")), "signatures")
     members = stored(bucket_members(signed), "buckets")
     links = stored(verified(hub_pairs(members), keyed, threshold), "verified-links")
-    further = verified(open_pairs(members, components(links), signed), keyed, threshold)
-    classes = components(links.union(further))
+    further = open_links(members, components(links), signed, keyed, threshold)
+    classes = components(links.select("a", "b").union(further))
     rows = keyed.select("id", "key")
     named = rows.groupBy("key").agg(F.min("id").alias("id"), F.count("*").alias("rows")).join(
         classes, F.col("key") == F.col("node"), "left").select(
