@@ -1,15 +1,10 @@
-"""Joins whose small side is broadcast only after its size is measured."""
+"""Joins whose small side is stored first, so that Spark knows its size in bytes."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from fleetlens.session import work_root
-
-# Broadcast a side only when it has at most this many rows.
-BROADCAST_MAX_ROWS = 2_000_000
 
+from fleetlens.session import fresh_path, work_root
 
 def materialise(df: DataFrame) -> DataFrame:
     """Write ``df`` to the shared checkpoint folder and read it back.
@@ -21,20 +16,13 @@ def materialise(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def join_small(
-    big: DataFrame,
-    small: DataFrame,
-    on,
-    how: str = "inner",
-    max_rows: int = BROADCAST_MAX_ROWS,
-) -> DataFrame:
-    """Join ``small`` to ``big``: broadcast when ``small`` proves small, else shuffle.
+def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner") -> DataFrame:
+    """Join ``small`` to ``big`` after storing it in the shared work folder.
 
-    ``small`` is materialised once, its rows counted, and broadcast only
-    under ``max_rows``; past that the join is a regular sort-merge join and
+    Spark then broadcasts it only if its files stay under
+    ``spark.sql.autoBroadcastJoinThreshold``; else both sides are shuffled and
     adaptive execution handles skew.
     """
-    small = materialise(small)
-    if small.count() <= max_rows:
-        return big.join(F.broadcast(small), on, how)
-    return big.join(small, on, how)
+    path = fresh_path(small.sparkSession, "join-side")
+    small.write.parquet(path)
+    return big.join(small.sparkSession.read.schema(small.schema).parquet(path), on, how)

@@ -3,22 +3,18 @@
 Exact percentiles count each distinct reading value per machine, so the
 per-machine ordering only ever sorts distinct values, not rows.  The
 approximate forms use mergeable sketches (Greenwald-Khanna quantiles, HLL
-distinct counts, Space-Saving heavy hitters) whose partial results are
+distinct counts, frequent items) whose partial results are
 combined after the shuffle, so a dominant machine or code costs one bounded
 sketch per task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from fleetlens import schema as S
-from fleetlens.operators.joins import join_small, materialise
+from fleetlens.operators.joins import join_small
 
 
 def _reading(r: str) -> Column:
@@ -198,65 +194,11 @@ def approx_distinct_machines(diag: DataFrame, lg_k: int = 12) -> DataFrame:
     )
 
 
-def _space_saving(k: int):
-    """A per-partition Space-Saving summary of at most ``k`` counters.
+def approx_top_error_codes(diag: DataFrame, k: int = 5, counters: int = 10_000) -> DataFrame:
+    """The ``k`` most frequent failure codes by Spark's frequent-items sketch.
 
-    Arrow batches are first counted exactly (bounded by the batch size),
-    then merged into the counters with the weighted Space-Saving update: a
-    new code replaces the smallest counter and inherits its count as error.
-    The partition's smallest counter bounds every code left out.
+    Counts are never too low, and too high by at most 3.5 N / ``counters``.
     """
-
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters: dict[str, int] = {}
-        for batch in batches:
-            for code, w in batch["error_code"].value_counts().items():
-                w = int(w)
-                if code in counters:
-                    counters[code] += w
-                elif len(counters) < k:
-                    counters[code] = w
-                else:
-                    victim = min(counters, key=counters.__getitem__)
-                    floor = counters.pop(victim)
-                    counters[code] = floor + w
-        full = len(counters) >= k
-        floor = min(counters.values()) if (counters and full) else 0
-        yield pd.DataFrame(
-            {
-                "error_code": list(counters.keys()),
-                "count": list(counters.values()),
-                "floor": [floor] * len(counters),
-            },
-            columns=["error_code", "count", "floor"],
-        ).astype({"count": "int64", "floor": "int64"})
-
-    return summarise
-
-
-_SUMMARY_SCHEMA = T.StructType(
-    [
-        T.StructField("error_code", T.StringType()),
-        T.StructField("count", T.LongType()),
-        T.StructField("floor", T.LongType()),
-    ]
-)
-
-
-def approx_top_error_codes(diag: DataFrame, k: int = 5, counters: int = 1000) -> DataFrame:
-    """The ``k`` most frequent failure codes with counts over-estimated by at most N / ``counters``.
-
-    Each task keeps a Space-Saving summary of ``counters`` codes; summaries
-    are merged by code.  A code missing from a task's summary is charged
-    that task's smallest counter, so merged counts never under-estimate.
-    """
-    codes = diag.filter(F.col("error_code").isNotNull() & (F.col("error_code") != "")).select("error_code")
-    summaries = materialise(
-        codes.mapInPandas(_space_saving(counters), _SUMMARY_SCHEMA).withColumn("_task", F.spark_partition_id())
-    )
-    floors = summaries.groupBy("_task").agg(F.max("floor").alias("floor"))
-    total_floor = floors.agg(F.coalesce(F.sum("floor"), F.lit(0)).alias("m")).collect()[0]["m"]
-    merged = summaries.groupBy("error_code").agg(
-        (F.sum(F.col("count") - F.col("floor")) + F.lit(int(total_floor))).alias("count_approx")
-    )
-    return merged.orderBy(F.desc("count_approx"), F.asc("error_code")).limit(k)
+    codes = diag.filter(F.col("error_code").isNotNull() & (F.col("error_code") != ""))
+    top = codes.agg(F.expr(f"approx_top_k(error_code, {int(k)}, {int(counters)})").alias("top"))
+    return top.select(F.inline("top")).select(F.col("item").alias("error_code"), F.col("count").alias("count_approx"))

@@ -50,19 +50,14 @@ def candidate_lines(landing: DataFrame) -> DataFrame:
 
 
 def spread_for_cpu(df: DataFrame) -> DataFrame:
-    """Give a CPU-heavy stage at least one task per core.
+    """Deal rows to ``spark.fleetlens.validation.tasks`` tasks, if that setting is there.
 
-    A small landing table can be a single Parquet row group, hence a single
-    task.  When the input has fewer partitions than the cluster's default
-    parallelism it is spread round-robin; a large input, already split into
-    many more partitions than cores, is left as it is and never shuffled.
+    A small landing table can be one Parquet row group, hence one task; the
+    setting spreads it over the cores at the price of one shuffle of its text.
+    Large tables are read by many tasks anyway and need no setting.
     """
-    if df.isStreaming:
-        return df
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    tasks = df.sparkSession.conf.get("spark.fleetlens.validation.tasks", None)
+    return df if df.isStreaming or tasks is None else df.repartition(int(tasks))
 
 
 def _fail(cond: Column, field: str, rule: str) -> Column:

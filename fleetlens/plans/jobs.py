@@ -377,11 +377,10 @@ def ingest_landing_files(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sink_raw_jsonl(spark: SparkSession, root: str) -> DataFrame:
-    """Writes a batch's accepted lines as raw text twice and reads it back."""
+    """Writes a batch's accepted lines as raw text and reads it back."""
     raw = f"{fresh_path(spark, 'raw-zone')}/raw"
     accepted = V.judged_lines(_landing(spark, root)).filter(F.col("verdict") == "valid")
     P.write_raw_zone(accepted, raw, INGEST_BATCH_ID)
-    P.write_raw_zone(accepted, raw, INGEST_BATCH_ID)
     return P.read_raw_zone(spark, raw, INGEST_BATCH_ID)
 
 
@@ -395,30 +394,23 @@ def load_diagnostics_table(spark: SparkSession, root: str) -> DataFrame:
     location = fresh_path(spark, "warehouse")
     table = "diagnostics_" + location.rsplit("-", 1)[-1]
     report = P.load_legacy(tables.etl_output(spark, root), table, location, INGEST_BATCH_ID)
+    print(report.text())
     return report.rows
 
 
 def sink_parquet(spark: SparkSession, root: str) -> DataFrame:
-    """Writes the warehouse table as Parquet twice with overwrite and reads it back."""
-    path = fresh_path(spark, "sink")
-    diag = _diag(spark, root)
-    K.write_parquet(diag, path, "overwrite")
-    return K.write_parquet(diag, path, "overwrite")
+    """Writes the warehouse table as Parquet and reads it back."""
+    return K.write_parquet(_diag(spark, root), fresh_path(spark, "sink"), "overwrite")
 
 
 def table_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """Replaces and caches a catalog snapshot of the warehouse table."""
-    location = fresh_path(spark, "snapshot")
-    name = "telemetry_snapshot_" + location.rsplit("-", 1)[-1]
-    K.snapshot_table(_diag(spark, root), name, location)
-    return K.snapshot_table(_diag(spark, root), name, location)
+    return K.snapshot_table(_diag(spark, root), "telemetry_snapshot", fresh_path(spark, "snapshot"))
 
 
 def dashboard_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """Refreshes the dashboard snapshot and returns its top five failure codes."""
-    location = fresh_path(spark, "dashboard")
-    name = "dashboard_snapshot_" + location.rsplit("-", 1)[-1]
-    return K.dashboard_top_failures(_diag(spark, root), name, location, 5)
+    return K.dashboard_top_failures(_diag(spark, root), "dashboard_snapshot", fresh_path(spark, "dashboard"), 5)
 
 
 def sql_view(spark: SparkSession, root: str) -> DataFrame:

@@ -25,7 +25,7 @@ from fleetlens.operators import analytics as A
 from fleetlens.functions.jsonvalue import epoch_ntz
 from fleetlens.operators import validation as V
 from fleetlens.operators.sequence import epoch_micros
-from fleetlens.sources.files import lines_of_files
+from fleetlens.sources.files import lines_of_files, relative_path
 
 
 def drops_stream(spark: SparkSession, drops: str, files_per_batch: int = 200) -> DataFrame:
@@ -47,7 +47,7 @@ def jsonl_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 2
         .option("maxFilesPerTrigger", files_per_batch)
         .load(landing_dir)
         .select(
-            F.substring_index(F.col("_metadata.file_path"), landing_dir.rstrip("/") + "/", -1).alias("source_file"),
+            relative_path(F.col("_metadata.file_path"), landing_dir).alias("source_file"),
             F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
             "value",
         )

@@ -61,8 +61,8 @@ def test_large_file_keeps_numbering(spark):
 def test_tolerant_typed_and_inferred_scans(spark):
     root = _landing_folder()
     tol = files.scan_tolerant(spark, root)
-    assert tol.dropped_lines == 2
     assert tol.records.count() == 4
+    assert tol.dropped_lines == 2
     typed = files.scan_typed(spark, root).collect()
     assert len(typed) == 4 and all(r["timestamp"] == dt.datetime(2024, 3, 1, 10) for r in typed)
     inferred = files.scan_inferred(spark, root, fresh_path(spark, "t-inferred"))
@@ -145,3 +145,27 @@ def test_numbering_is_exact_across_many_splits(spark):
     for i, text in enumerate(lines):
         assert rows[("g/big.jsonl", i + 1)] == text
     assert [rows[("g/small.jsonl", n)] for n in (1, 2, 3)] == [GOOD, "", GOOD]
+
+
+def test_numbering_survives_a_change_of_parallelism(spark):
+    root = tempfile.mkdtemp(prefix="fleetlens-split-")
+    for name in ("a b.jsonl", "c+d.jsonl"):
+        _write(root, f"x{root}/{name}", "".join(f"line {i}\n" for i in range(40_000)).encode())
+    before = spark.conf.get("spark.sql.leafNodeDefaultParallelism", None)
+    try:
+        spark.conf.set("spark.sql.leafNodeDefaultParallelism", "4")
+        scan = files.scan_lines(spark, root)
+        for cores in ("3", "16"):
+            spark.conf.set("spark.sql.leafNodeDefaultParallelism", cores)
+            assert scan.count() == 80_000
+            assert scan.where("line <> concat('line ', line_no - 1)").count() == 0
+        assert {r[0] for r in scan.select("source_file").distinct().collect()} == {f"x{root}/a b.jsonl", f"x{root}/c+d.jsonl"}
+    finally:
+        spark.conf.unset("spark.sql.leafNodeDefaultParallelism") if before is None else spark.conf.set("spark.sql.leafNodeDefaultParallelism", before)
+
+
+def test_inferred_scan_takes_keys_that_differ_in_case_and_carriage_returns(spark):
+    root = tempfile.mkdtemp(prefix="fleetlens-inferred-")
+    _write(root, "a.jsonl", b'{"status": "error",\r"n": 1}\n{"Status": "error", "n": 2}\n')
+    got = files.scan_inferred(spark, root, fresh_path(spark, "t-inferred-case"))
+    assert sorted(r["n"] for r in got.collect()) == [1, 2] and sorted(got.columns) == ["n", "status"]

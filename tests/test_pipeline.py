@@ -51,13 +51,16 @@ def test_split_stores_both_sides_once(spark, landing):
 def test_ingest_rerun_replaces_only_its_batch(spark, landing):
     work = fresh_path(spark, "t-ingest")
     raw = f"{work}/raw"
-    first = P.ingest_batch(landing, raw, "20240101_020000", f"{work}/w1")
-    other = P.ingest_batch(landing.filter(F.col("line_no") <= 3), raw, "20240102_020000", f"{work}/w2")
+    first = P.ingest_batch(landing, raw, "20240101_020000", f"{work}/w")
+    first_rows = sorted(rows_of_spark(first.stored))
+    other = P.ingest_batch(landing.filter(F.col("line_no") <= 3), raw, "20240102_020000", f"{work}/w")
     other_rows = sorted(rows_of_spark(P.read_raw_zone(spark, raw, "20240102_020000")))
-    again = P.ingest_batch(landing, raw, "20240101_020000", f"{work}/w3")
-    assert sorted(rows_of_spark(first.stored)) == sorted(rows_of_spark(again.stored))
+    again = P.ingest_batch(landing, raw, "20240101_020000", f"{work}/w")
+    assert first_rows == sorted(rows_of_spark(again.stored))
     assert sorted(rows_of_spark(P.read_raw_zone(spark, raw, "20240102_020000"))) == other_rows
     assert other.summary.count() > 0
+    rejects = V.classify(landing.filter(F.col("line_no") <= 3)).filter("verdict != 'valid'").count()
+    assert other.quarantine.count() == rejects
 
     stored = P.read_raw_zone(spark, raw, "20240101_020000")
     want = {}

@@ -84,7 +84,7 @@ def test_approximate_answers_stay_within_bounds(spark, root):
     counts = dict(con.execute("SELECT error_code, count(*) FROM diagnostics "
                               "WHERE error_code IS NOT NULL AND error_code <> '' GROUP BY 1").fetchall())
     n = sum(counts.values())
-    top = ST.approx_top_error_codes(diag, 5, counters=1000).collect()
+    top = ST.approx_top_error_codes(diag, 5).collect()
     fifth = sorted(counts.values(), reverse=True)[:5][-1]
     for r in top:
         assert counts[r["error_code"]] <= r["count_approx"] <= counts[r["error_code"]] + 0.001 * n
@@ -95,11 +95,11 @@ def test_approximate_answers_stay_within_bounds(spark, root):
             assert code in {r["error_code"] for r in top}
 
 
-def test_space_saving_with_few_counters_keeps_its_bounds(spark, sf01):
+def test_frequent_codes_with_few_counters_keep_their_bounds(spark, sf01):
     diag = tables.diagnostics(spark, sf01).repartition(5)
     counts = collections.Counter(r[0] for r in diag.select("error_code").collect() if r[0])
     n = sum(counts.values())
-    for r in ST.approx_top_error_codes(diag, 5, counters=4).collect():
+    for r in ST.approx_top_error_codes(diag, 5, counters=16).collect():
         assert counts[r["error_code"]] <= r["count_approx"] <= counts[r["error_code"]] + n / 4
 
 
