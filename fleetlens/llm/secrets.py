@@ -67,21 +67,22 @@ def transitions(strings: DataFrame) -> dict[tuple[int, int], int]:
     return {(r.a, r.b): r["count"] for r in counted.where("a between 1 and 127 and b between 1 and 127").collect()}
 
 
-def log_ratios(random: dict, ordinary: dict, alphabet: int = 69) -> list[float]:
-    """log P(b | a, random) - log P(b | a, ordinary) at index 128 a + b, with add-one smoothing."""
-    table = [0.0] * (128 * 128)
-    totals = []
+def log_ratios(random: dict, ordinary: dict, alphabet: int = 69, weight: int = 20) -> list[float]:
+    """log P(b | a, random) - log P(b | a, ordinary) at index 128 a + b.
+
+    A transition's share is drawn towards the share of ``b`` alone, as if that
+    had been seen ``weight`` times, so rare characters keep their say.
+    """
+    models = []
     for counts in (random, ordinary):
-        total: dict[int, int] = defaultdict(int)
-        for (a, _), n in counts.items():
+        after, total = defaultdict(int), defaultdict(int)
+        for (a, b), n in counts.items():
             total[a] += n
-        totals.append(total)
-    for a in range(128):
-        for b in range(128):
-            p = (random.get((a, b), 0) + 1) / (totals[0][a] + alphabet)
-            q = (ordinary.get((a, b), 0) + 1) / (totals[1][a] + alphabet)
-            table[128 * a + b] = round(math.log(p / q), 3)
-    return table
+            after[b] += n
+        seen = sum(after.values())
+        models.append(lambda a, b, counts=counts, after=after, total=total, seen=seen: (
+            counts.get((a, b), 0) + weight * (after[b] + 1) / (seen + alphabet)) / (total[a] + weight))
+    return [round(math.log(models[0](a, b) / models[1](a, b)), 3) for a in range(128) for b in range(128)]
 
 
 def train(df: DataFrame, text: str = "text", sample: int = 5000) -> list[float]:
