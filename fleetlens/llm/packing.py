@@ -50,9 +50,14 @@ class WordTokenizer:
         self.known: dict[str, bytes] = {}
         self.limit = limit
 
-    def learn(self, words: list[str]) -> None:
-        for word, coded in zip(words, self.tokenizer.encode_batch_fast(words, add_special_tokens=False)):
+    def learn(self, words: set[str]) -> None:
+        """Encode new words; a comma or full stop behind a letter is always a token of its own."""
+        bare = {w: w[:-1] for w in words if w[-1] in ",." and w[-2:-1].isalpha()}
+        new = list({*bare.values(), *words.difference(bare), ",", "."}.difference(self.known))
+        for word, coded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
             self.known[word] = np.array(coded.ids, "<u4").tobytes()
+        for word, rest in bare.items():
+            self.known[word] = self.known[rest] + self.known[word[-1]]
 
     def encode(self, text: str) -> bytes:
         """Ids as little-endian unsigned 32-bit integers."""
@@ -64,7 +69,7 @@ class WordTokenizer:
             if len(self.known) > self.limit:
                 self.known.clear()
                 new = set(words)
-            self.learn(list(new))
+            self.learn(new)
         return b"".join(map(self.known.__getitem__, words))
 
 
