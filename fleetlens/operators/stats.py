@@ -141,9 +141,10 @@ def exact_sensor_percentiles(
     rank = F.floor((F.col("n") * F.col("p") + 99) / 100)
     hits = (
         counted.withColumn("cum", F.sum("c").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-        .filter(F.col("v").isNotNull() & (F.col("cum") >= rank))
         .groupBy("equipment_id", "reading", "p")
-        .agg(F.min("v").alias("value"))
+        .agg(F.min(F.when(F.col("cum") >= rank, F.struct("v")))["v"].alias("value"))
+        # No value here means that the wanted rank lies below or above the band.
+        .withColumn("value", F.coalesce("value", F.raise_error(F.lit("percentile outside the sketch's band")).cast("double")))
     )
     wide = hits.groupBy("equipment_id").agg(
         *[

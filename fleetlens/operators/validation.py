@@ -290,21 +290,23 @@ def accepted_records(landing: DataFrame, with_position: bool = False) -> DataFra
     )
 
 
+def line_verdicts(landing: DataFrame) -> DataFrame:
+    """Every ``.jsonl`` landing line with its verdict, blank lines as 'blank'.
+
+    Blank lines go through the same pass as the others, so the landing table
+    is read once.  Rows without a text are left out.
+    """
+    judged = assess(landing_lines(landing).filter(F.col("is_blank").isNotNull()))
+    return judged.withColumn("verdict", F.when(F.col("is_blank"), S.BLANK).otherwise(F.col("verdict")))
+
+
 def file_summary(landing: DataFrame) -> DataFrame:
     """Per ``.jsonl`` file: valid, rejected and blank line counts and whether it is stored.
 
-    Blank lines are counted before they are dropped, so the three counts add
-    up to the file's lines.  One partial-plus-final aggregation.
+    The three counts add up to the file's lines.
     """
-    lines = landing_lines(landing)
-    blanks = lines.filter(F.col("is_blank")).select(
-        "source_file", F.lit(S.BLANK).alias("verdict")
-    )
-    judged = assess(lines.filter(~F.col("is_blank")).drop("is_blank")).select(
-        "source_file", "verdict"
-    )
     return (
-        judged.unionByName(blanks)
+        line_verdicts(landing)
         .groupBy("source_file")
         .agg(
             F.count_if(F.col("verdict") == S.VALID).alias("valid_count"),

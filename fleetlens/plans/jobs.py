@@ -437,9 +437,9 @@ def maintenance_due_classifier(spark: SparkSession, root: str) -> DataFrame:
 
 
 def failure_forecast(spark: SparkSession, root: str) -> DataFrame:
-    """Trains the next-report failure forecast and reports held-out AUC and accuracy."""
-    ev = M.train_failure_forecast(_diag(spark, root), fresh_path(spark, "failure-model"))
-    return M.evaluation_report(ev)
+    """Forecasts for each machine whether it will be in error at its next report."""
+    diag = _diag(spark, root)
+    return M.forecast_failures(diag, M.train_failure_forecast(diag, fresh_path(spark, "failure-model")).model)
 
 
 def machine_profile_clusters(spark: SparkSession, root: str) -> DataFrame:

@@ -71,11 +71,11 @@ def export_by_day(diag: DataFrame, path: str) -> DataFrame:
     """Write the table partitioned by record day and factory; return it read back.
 
     Dynamic partition overwrite: a rewrite replaces only the (day, factory)
-    partitions present in its input.  Rows are not shuffled by the partition
-    keys: one factory-day can hold a large share of the data, so each task
-    writes its own file per partition it holds (the writer sorts locally).
+    partitions present in its input.  Rows are gathered by partition, so the
+    number of files does not grow with the number of tasks; a factory-day that
+    holds a large share of the data is split over several tasks.
     """
-    with_day = diag.withColumn("day", F.to_date("timestamp"))
+    with_day = diag.withColumn("day", F.to_date("timestamp")).hint("rebalance", F.col("day"), F.col("location"))
     (
         with_day.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

@@ -167,6 +167,8 @@ def test_snapshot_replaces_and_caches(spark, diag):
 def test_day_export_rewrites_only_touched_partitions(spark, diag):
     path = fresh_path(spark, "t-days")
     full = K.export_by_day(diag, path)
+    folders = {f.rsplit("/", 1)[0] for f in full.inputFiles()}
+    assert len(full.inputFiles()) <= len(folders) + 8
     assert full.count() == diag.count()
     one_day = diag.filter(F.to_date("timestamp") == F.lit("2024-04-15").cast("date")).limit(3)
     after = K.export_by_day(one_day, path)

@@ -49,6 +49,12 @@ def test_no_python_in_validation_or_analytics(diag, landing):
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
+def test_landing_reports_read_the_table_once(landing):
+    for df in (V.file_summary(landing), L.gateway_quality(landing), L.ingestion_metrics_per_batch(landing),
+               L.schema_drift_report(landing)):
+        assert _plan(df).count("FileScan") == 1
+
+
 def test_machine_windows_are_bucketed(diag):
     for df in (E.error_episodes(diag), E.status_transitions(diag), E.rolling_temperature_average(diag),
                E.machine_reporting_gaps(diag)):
