@@ -134,10 +134,8 @@ def text_key(text: str = "text") -> Column:
     return F.unhex(F.md5(F.coalesce(F.col(text), F.lit("")).cast("binary")))
 
 
-def verified(pairs: DataFrame, keyed: DataFrame, threshold: float) -> DataFrame:
+def verified(pairs: DataFrame, text: DataFrame, threshold: float) -> DataFrame:
     """Those of the pairs (a, b) whose texts are similar enough."""
-    wanted = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct()
-    text = stored(keyed.join(wanted, "key", "left_semi").groupBy("key").agg(F.min("text").alias("text")), "candidate-texts")
     sides = pairs.join(text.select(F.col("key").alias("b"), F.col("text").alias("right")), "b")
     both = sides.join(text.select(F.col("key").alias("a"), F.col("text").alias("left")), "a")
     return both.select("a", "b", similarity("left", "right").alias("similarity")).where(F.col("similarity") >= threshold)
@@ -165,7 +163,7 @@ def shingle_set(column: pa.Array) -> pa.Array:
     return pa.array([np.unique((shingles(t) >> np.uint64(32)).astype(np.uint32)).tobytes() for t in texts(column)], pa.binary())
 
 
-def open_links(members: DataFrame, classes: DataFrame, signed: DataFrame, keyed: DataFrame, threshold: float) -> DataFrame:
+def open_links(members: DataFrame, classes: DataFrame, signed: DataFrame, text: DataFrame, threshold: float) -> DataFrame:
     """Further links (a, b) between similar texts in a common bucket that the hubs left unconnected.
 
     A bucket is dealt into blocks and each pair of blocks is compared in one
@@ -178,7 +176,7 @@ def open_links(members: DataFrame, classes: DataFrame, signed: DataFrame, keyed:
         F.count("*").alias("size"), F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
     unsettled = stored(marked.join(mixed.select("bucket", "size"), "bucket"), "open-buckets")
     wanted = unsettled.select("key").distinct()
-    sets = keyed.join(wanted, "key", "left_semi").groupBy("key").agg(F.min("text").alias("text")).select("key", shingle_set("text").alias("set"))
+    sets = text.join(wanted, "key", "left_semi").select("key", shingle_set("text").alias("set"))
     blocks = F.ceil(F.col("size") / BLOCK).cast("int")
     own = F.pmod(F.xxhash64("key"), blocks).cast("int")
     dealt = unsettled.join(signed.join(sets, "key"), "key").select(
@@ -223,8 +221,11 @@ def duplicate_classes(df: DataFrame, key: str = "doc_id", text: str = "text", th
     signed = stored(keyed.select("key", signature("text").alias("signature")).groupBy("key").agg(
         F.min("signature").alias("signature")), "signatures")
     members = stored(bucket_members(signed), "buckets")
-    links = stored(verified(hub_pairs(members), keyed, threshold), "verified-links")
-    further = open_links(members, components(links), signed, keyed, threshold)
+    # Whole texts are shuffled once, after copies are merged; both comparisons read them from here.
+    candidates = stored(keyed.groupBy("key").agg(F.min("text").alias("text")).join(
+        members.select("key").distinct(), "key", "left_semi"), "candidate-texts")
+    links = stored(verified(hub_pairs(members), candidates, threshold), "verified-links")
+    further = open_links(members, components(links), signed, candidates, threshold)
     classes = components(links.select("a", "b").union(further))
     rows = keyed.select("id", "key")
     named = rows.groupBy("key").agg(F.min("id").alias("id"), F.count("*").alias("rows")).join(
