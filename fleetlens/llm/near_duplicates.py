@@ -222,8 +222,9 @@ def duplicate_classes(df: DataFrame, key: str = "doc_id", text: str = "text", th
         F.min("signature").alias("signature")), "signatures")
     members = stored(bucket_members(signed), "buckets")
     # Whole texts are shuffled once, after copies are merged; both comparisons read them from here.
+    # The optimizer would move a semi join below the grouping, and shuffle every copy.
     candidates = stored(keyed.groupBy("key").agg(F.min("text").alias("text")).join(
-        members.select("key").distinct(), "key", "left_semi"), "candidate-texts")
+        members.select("key").distinct(), "key"), "candidate-texts")
     links = stored(verified(hub_pairs(members), candidates, threshold), "verified-links")
     further = open_links(members, components(links), signed, candidates, threshold)
     classes = components(links.select("a", "b").union(further))
