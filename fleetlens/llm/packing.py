@@ -47,18 +47,36 @@ class WordTokenizer:
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
+        self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self.known: dict[str, bytes] = {}
         self.limit = limit
 
     def learn(self, words: set[str]) -> None:
         """Encode new words; a comma or full stop behind a letter is always a token of its own."""
         bare = {w: w[:-1] for w in words if w[-1] in ",." and w[-2:-1].isalpha()}
-        new = list({*bare.values(), *words.difference(bare), ",", "."}.difference(self.known))
-        for word, coded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+        new = {*bare.values(), *words.difference(bare), ",", "."}.difference(self.known)
+        self.learn_letters([w for w in new if w.isalpha()])
+        rest = list(new.difference(self.known))
+        for word, coded in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)):
             self.known[word] = np.array(coded.ids, "<u4").tobytes()
         for word, rest in bare.items():
             self.known[word] = self.known[rest] + self.known[word[-1]]
 
+    def learn_letters(self, words: list[str]) -> None:
+        """Encode words of letters as one text, which is faster, and cut it at the tokens that end a word.
+
+        Every word has at least one such token.  If there are more, normalising
+        has put a mark into some word, and nothing is learned.
+        """
+        coded = self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0]
+        ids = np.array(coded.ids, "<u4")
+        ends = (4 * (np.flatnonzero(self.ends[ids]) + 1)).tolist()
+        if len(ends) == len(words):
+            data = ids.tobytes()
+            self.known.update((w, data[i:j]) for w, i, j in zip(words, [0, *ends], ends))
+
     def encode(self, text: str) -> bytes:
         """Ids as little-endian unsigned 32-bit integers."""
         if any(c in text for c in NOT_SPACE):
