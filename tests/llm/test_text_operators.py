@@ -71,7 +71,8 @@ def test_an_edit_is_encoded_again_only_near_its_place(vocabulary):
 
 
 def test_packing_keeps_every_id_once(spark):
-    texts = ODD + mixtures(CHARACTERS, 300, 60)
+    # Lower case or normal form puts a mark into some of these words.
+    texts = [*ODD, *mixtures(CHARACTERS, 300, 60), "plain İstanbul words", "\u0958लम abc ΟΔΟΣ"]
     tokenizer = packing.tokenizer(open(packing.default_tokenizer(), encoding="utf-8").read()).tokenizer
     rows = packing.pack(table(spark, texts), group=50).collect()
     documents, sequences = {}, {}
