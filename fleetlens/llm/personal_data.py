@@ -38,15 +38,18 @@ LOOKALIKES = dict(zip(
 NOT_LATIN = re.compile("[^\0-ɏ]")
 DIGIT_WORDS = ("zero", "one", "two", "three", "four", "five", "six", "seven", "eight", "nine")
 _DIGIT = "(?:" + "|".join(DIGIT_WORDS) + "|oh)"
-#: What each disguise stands for: bracketed or spaced "at" and "dot", and at least seven spelled digits.
+_DOT = r"(?:\s{0,3}[\[({<]\s{0,3}(?:dot|\.)\s{0,3}[\])}>]\s{0,3}| dot )"
+#: What each disguise stands for: bracketed or spoken "at" and "dot", and numbers with spelled digits.
+#: A spoken "at" counts only before a domain with a disguised dot: "look at example.com" is no address.
 DISGUISES = re.compile(
-    r"(?P<at>\s{0,3}[\[({<]\s{0,3}(?:at|@)\s{0,3}[\])}>]\s{0,3})"
-    r"|(?P<dot>\s{0,3}[\[({<]\s{0,3}(?:dot|\.)\s{0,3}[\])}>]\s{0,3})"
-    r"|(?P<spoken>(?<= )[\w.-]+ at [\w-]+(?: dot [\w-]+)+)"
-    rf"|(?P<digits>\b{_DIGIT}(?:[ ,-]{{1,2}}{_DIGIT}){{6,}}\b)", re.IGNORECASE)
+    r"(?P<at>\s{0,3}[\[({<]\s{0,3}(?:at|@)\s{0,3}[\])}>]\s{0,3}"
+    rf"| at (?=[\w-]+(?:\.[\w-]+)*{_DOT}[\w-]))"
+    rf"|(?P<dot>{_DOT})"
+    rf"|(?P<digits>(?:[0-9]|\b{_DIGIT}\b)(?:[ ,().-]{{1,3}}(?:{_DIGIT}\b|[0-9]+))+)", re.IGNORECASE)
+SPELLED = re.compile(rf"\b{_DIGIT}\b", re.IGNORECASE)
 # Quick signs of a disguise; texts without one are not searched further.
 BRACKETED = re.compile(r"[\[({<]\s{0,3}(?:at|dot|@|\.)\s{0,3}[\])}>]")
-SPOKEN_DIGIT = re.compile(rf"[ ,-]{_DIGIT}[ ,-]")
+SPOKEN_DIGIT = re.compile(rf"[ ,().-]{_DIGIT}\b")
 
 
 def luhn(digits: str) -> bool:
@@ -113,8 +116,8 @@ def rewrite(text: str) -> Rewritten | None:
     if NOT_LATIN.search(text):
         plain = NOT_LATIN.sub(lambda m: plain_character(m[0]), text)
     lower = plain.lower()
-    signs = (" dot " in lower and " at " in lower) or BRACKETED.search(lower) or SPOKEN_DIGIT.search(lower)
-    disguises = list(DISGUISES.finditer(plain)) if signs else []
+    signs = " dot " in lower or BRACKETED.search(lower) or SPOKEN_DIGIT.search(lower)
+    disguises = [m for m in DISGUISES.finditer(plain) if not m["digits"] or SPELLED.search(m[0])] if signs else []
     if plain == text and not disguises:
         return None
     out, done = Rewritten(), 0
@@ -126,18 +129,15 @@ def rewrite(text: str) -> Rewritten | None:
             out.write("@", start, end)
         elif match["dot"]:
             out.write(".", start, end)
-        elif match["digits"]:
-            for word in re.finditer(_DIGIT, match[0], re.IGNORECASE):
-                digit = DIGIT_WORDS.index(word[0].lower()) if word[0].lower() != "oh" else 0
-                out.write(str(digit), start + word.start(), start + word.end())
         else:
-            at = start
-            for piece in re.split(r"( at | dot )", match[0], flags=re.IGNORECASE):
-                if piece.lower() in (" at ", " dot "):
-                    out.write("@" if piece.lower() == " at " else ".", at, at + len(piece))
-                else:
-                    out.copy(piece, text[at:at + len(piece)], at)
-                at += len(piece)
+            done = start
+            for word in SPELLED.finditer(plain, start, end):
+                digit = DIGIT_WORDS.index(word[0].lower()) if word[0].lower() != "oh" else 0
+                # Separators around a spelled digit go.
+                between = plain[done:word.start()].rstrip(" ,-")
+                out.copy(between, text[done:word.start()], done)
+                out.write(str(digit), *word.span())
+                done = end - len(plain[word.end():end].lstrip(" ,-"))
     out.copy(plain[done:], text[done:], done)
     return out
 

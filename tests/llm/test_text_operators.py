@@ -114,6 +114,20 @@ def plain_identifiers(text):
                 yield (kind, *match.span())
 
 
+@pytest.mark.parametrize("before", ["", "\n", "\t", '"', "(", "write to "])
+@pytest.mark.parametrize("kind, secret", [  # made-up addresses and numbers
+    ("email", "bob at example dot com"), ("email", "bob [at] example dot com"), ("email", "bob at mail.example (dot) com"),
+    ("email", "bob@example dot com"), ("email", "bob dot lee at example dot co dot uk"), ("phone", "+49 30 one two three four five six"),
+    ("phone", "+49 three zero 123456"), ("card", "4111 one one one one 1111 one, one, one, 1")])
+def test_disguises_are_found_anywhere_and_in_any_mix(before, kind, secret):
+    spans = personal_data.disguised(before + secret + "\n", [])
+    assert spans == [(personal_data.KINDS.index(kind), len(before), len(before + secret))]
+
+
+def test_prose_is_no_disguise():
+    assert not personal_data.disguised("Look at example.com. One of two at home, one dot on the wall.", [])
+
+
 def test_plain_identifiers_equal_the_patterns():
     # Made-up addresses and numbers.
     parts = ["a", "@", "b.c", "1", "22", "255", ".", "+1", " ", "-", "4111111111111111", "(", "é", "٣", "x.y@z.com", "10.0.0.1", "+49 (89) 555-1234"]
