@@ -12,6 +12,8 @@ output in the store:
     python -m fleetlens load --store /data/store --batch 20240602_020000
     python -m fleetlens daily /data/landing --store /data/store --batch 20240602_020000
     python -m fleetlens stream /data/landing --store /data/store
+    python -m fleetlens backfill /data/landing --store /data/store
+    python -m fleetlens replay changed-rules.json --store /data/store --batch 20240602_020000
 
 The job reads ``<root>/diagnostics.parquet``, ``<root>/log_lines.parquet``
 and ``<root>/etl_output.parquet`` as it needs them.  ``--out`` writes the
@@ -56,8 +58,8 @@ def main(argv: list[str] | None = None) -> int:
             print(f"{name:36s} {doc[0] if doc else ''}")
         return 0
     stage = stages.STAGES.get(args.job)
-    if stage and (not args.store or args.job != "stream" and not args.batch or args.job not in ("etl", "load") and not args.root):
-        parser.error("a pipeline stage needs --store and --batch, and the first one the landing folder")
+    if stage and (not args.store or args.job not in stages.WITHOUT_BATCH and not args.batch or args.job not in ("etl", "load") and not args.root):
+        parser.error("a pipeline stage needs --store and --batch, and its landing folder or rules file")
     if not stage and (args.job not in found or not args.root):
         parser.error("give a job from --list and the input folder")
     spark = SparkSession.builder.appName(f"fleetlens {args.job}").getOrCreate()

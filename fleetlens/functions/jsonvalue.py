@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from fleetlens import schema as S
 
-# A decimal number written as text: sign, digits, optional fraction and exponent.
-DECIMAL_TEXT = r"\A[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
+# A decimal number written as text: sign, digits with a point anywhere among them, exponent.
+DECIMAL_TEXT = r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # ISO-8601 date, optional time with optional seconds and fraction, optional zone.
 ISO_DATETIME = (

@@ -8,7 +8,7 @@ are plain aggregations.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.operators import analytics as A
@@ -22,17 +22,17 @@ from fleetlens.operators.sequence import (
 )
 from fleetlens.operators.stats import SENSOR_ZSCORE_ANOMALIES_SQL, sensor_zscore_anomalies
 
-_HOUR_US = 3_600_000_000.0
+HOUR_US = 3_600_000_000.0
 
 
-def _hours_between(start, end):
-    return (epoch_micros(end) - epoch_micros(start)) / F.lit(_HOUR_US)
+def hours_between(start, end):
+    return (epoch_micros(end) - epoch_micros(start)) / F.lit(HOUR_US)
 
 
-def status_instants(diag: DataFrame) -> DataFrame:
+def status_instants(diag: DataFrame, *extra: Column) -> DataFrame:
     """One row per (machine, timestamp): 'error' if any row there is, else
     'operational' if any is, else the smallest status.  Rows without time or
-    status are dropped."""
+    status are dropped.  ``extra`` are further aggregates of an instant's rows."""
     return (
         diag.filter(F.col("timestamp").isNotNull() & F.col("status").isNotNull())
         .groupBy("equipment_id", "timestamp")
@@ -40,16 +40,14 @@ def status_instants(diag: DataFrame) -> DataFrame:
             F.bool_or(F.col("status") == "error").alias("_e"),
             F.bool_or(F.col("status") == "operational").alias("_o"),
             F.min("status").alias("_m"),
+            *extra,
         )
-        .select(
-            "equipment_id",
-            "timestamp",
-            F.when(F.col("_e"), "error").when(F.col("_o"), "operational").otherwise(F.col("_m")).alias("status"),
-        )
+        .withColumn("status", F.when(F.col("_e"), "error").when(F.col("_o"), "operational").otherwise(F.col("_m")))
+        .drop("_e", "_o", "_m")
     )
 
 
-_INSTANTS_SQL = """
+INSTANTS_SQL = """
 instants AS (
   SELECT equipment_id, timestamp,
          CASE WHEN bool_or(status = 'error') THEN 'error'
@@ -67,7 +65,7 @@ marked AS (
 """
 
 
-ERROR_EPISODES_SQL = "WITH" + _INSTANTS_SQL + """,
+ERROR_EPISODES_SQL = "WITH" + INSTANTS_SQL + """,
 labelled AS (
   SELECT *, max(CASE WHEN is_start THEN timestamp END)
             OVER (PARTITION BY equipment_id ORDER BY timestamp ROWS UNBOUNDED PRECEDING) AS episode
@@ -98,7 +96,7 @@ def error_episodes(diag: DataFrame, bucket_seconds: int = HOUR_SECONDS) -> DataF
     )
 
 
-MEAN_TIME_BETWEEN_FAILURES_SQL = "WITH" + _INSTANTS_SQL + """
+MEAN_TIME_BETWEEN_FAILURES_SQL = "WITH" + INSTANTS_SQL + """
 SELECT equipment_id, count(*) FILTER (WHERE is_start) AS episodes,
        min(timestamp) FILTER (WHERE is_start) AS first_failure,
        CASE WHEN count(*) FILTER (WHERE is_start) >= 2 THEN
@@ -124,12 +122,12 @@ def mean_time_between_failures(diag: DataFrame, bucket_seconds: int = HOUR_SECON
     )
     mtbf = F.when(
         F.col("episodes") >= 2,
-        _hours_between(F.col("first_failure"), F.col("_last")) / (F.col("episodes") - 1),
+        hours_between(F.col("first_failure"), F.col("_last")) / (F.col("episodes") - 1),
     )
     return agg.select("equipment_id", "episodes", "first_failure", mtbf.alias("mtbf_hours"))
 
 
-STATUS_TRANSITIONS_SQL = "WITH" + _INSTANTS_SQL + """
+STATUS_TRANSITIONS_SQL = "WITH" + INSTANTS_SQL + """
 SELECT prev_status AS from_status, status AS to_status, count(*) AS n
 FROM marked WHERE prev_status IS NOT NULL GROUP BY from_status, to_status
 """
@@ -189,7 +187,7 @@ def machine_reporting_gaps(
         .drop("_n")
     )
     pairs = adjacent_pairs(times, "equipment_id", "timestamp", [], bucket_seconds)
-    hours = _hours_between(F.col("prev.timestamp"), F.col("cur.timestamp"))
+    hours = hours_between(F.col("prev.timestamp"), F.col("cur.timestamp"))
     return pairs.filter(hours > gap_hours).select(
         "equipment_id",
         F.col("prev.timestamp").alias("gap_start"),
@@ -276,7 +274,7 @@ def maintenance_backlog(diag: DataFrame) -> DataFrame:
         "location",
         "last_seen",
         "flagged_since",
-        _hours_between(F.col("flagged_since"), F.col("last_seen")).alias("hours_flagged"),
+        hours_between(F.col("flagged_since"), F.col("last_seen")).alias("hours_flagged"),
     )
 
 

@@ -192,3 +192,26 @@ def adjacent_pairs(
         key, F.lag("_last").over(Window.partitionBy(key).orderBy("_bucket")).alias("prev"), F.col("_first").alias("cur")
     ).filter(F.col("prev").isNotNull())
     return inside.select(key, "prev", "cur").unionByName(across)
+
+
+def next_marked(
+    df: DataFrame,
+    key: str,
+    order: str,
+    mark: Column,
+    name: str,
+    bucket_seconds: int = HOUR_SECONDS,
+) -> DataFrame:
+    """Add ``name``: the ``order`` value of the key's nearest later row where ``mark`` is true, else NULL.
+
+    Later rows of the same (key, bucket) come from a window, later buckets
+    from a summary with the first marked row of each.  Rows must be unique per
+    (key, order).
+    """
+    b = df.withColumn("_bucket", time_bucket(F.col(order), bucket_seconds)).withColumn("_marked", F.when(mark, F.col(order)))
+    later = Window.partitionBy(key, "_bucket").orderBy(F.desc(order)).rowsBetween(Window.unboundedPreceding, -1)
+    edges = b.groupBy(key, "_bucket").agg(F.min("_marked").alias("_first"))
+    beyond = Window.partitionBy(key).orderBy(F.desc("_bucket")).rowsBetween(Window.unboundedPreceding, -1)
+    edges = edges.select(key, "_bucket", F.last("_first", ignorenulls=True).over(beyond).alias("_beyond"))
+    out = b.withColumn("_within", F.last("_marked", ignorenulls=True).over(later)).join(edges, [key, "_bucket"], "left")
+    return out.select(*df.columns, F.coalesce("_within", "_beyond").alias(name))

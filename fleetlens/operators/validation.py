@@ -129,8 +129,8 @@ def _present(p: str) -> Column:
     return leaf_type(p).isNotNull() & (leaf_type(p) != "null")
 
 
-def assess(lines: DataFrame, text_col: str = "line") -> DataFrame:
-    """Judge every row's stripped JSON text; adds verdict, failures and the record.
+def assess(lines: DataFrame, text_col: str = "line", rules: S.Rules = S.Rules()) -> DataFrame:
+    """Judge every row's stripped JSON text by ``rules``; adds verdict, failures and the record.
 
     Added columns: ``verdict``; ``failures``, an array of (field, rule);
     ``is_object``; ``has_timestamp``; and the leniently coerced record fields
@@ -172,7 +172,7 @@ def assess(lines: DataFrame, text_col: str = "line") -> DataFrame:
                 p = f"sensor_readings.{r}"
                 failures.append(_fail(sr_object & ~_present(p), p, "required"))
                 failures.append(_fail(_present(p) & _v(p).isNull(), p, "type"))
-                lo, hi = S.READING_BOUNDS[r]
+                lo, hi = rules.reading_bounds[r]
                 inside = J.is_finite(_v(p)) & (_v(p) >= lo)
                 if hi is not None:
                     inside = inside & (_v(p) <= hi)
@@ -182,21 +182,20 @@ def assess(lines: DataFrame, text_col: str = "line") -> DataFrame:
         elif f == "timestamp":
             failures.append(_fail(_present(f) & _v(f).isNull(), f, "timestamp"))
 
-    status_ok = _v("status").isin(*S.STATUSES)
-    code_ok = _v("error_code").rlike(S.ERROR_CODE_PATTERN)
+    status_ok = _v("status").isin(*rules.statuses)
+    code_ok = _v("error_code").rlike(rules.error_code_pattern)
     failures += [
-        _fail(_v("equipment_id").isNotNull() & ~_v("equipment_id").rlike(S.EQUIPMENT_ID_PATTERN),
+        _fail(_v("equipment_id").isNotNull() & ~_v("equipment_id").rlike(rules.equipment_id_pattern),
               "equipment_id", "pattern"),
         _fail(_v("status").isNotNull() & ~status_ok, "status", "pattern"),
         _fail(_v("error_code").isNotNull() & ~code_ok, "error_code", "pattern"),
-        _fail(_v("location").isNotNull() & ~_v("location").isin(*S.LOCATIONS), "location", "pattern"),
+        _fail(_v("location").isNotNull() & ~_v("location").isin(*rules.locations), "location", "pattern"),
     ]
     # Cross-field only judges a status and a code that are themselves sound.
     code_sound = leaf_type("error_code").isNull() | (leaf_type("error_code") == "null") | code_ok
-    contradiction = (
-        ((_v("status") == "error") & (leaf_type("error_code") == "null"))
-        | ((_v("status") == "operational") & _v("error_code").isNotNull())
-    )
+    contradiction = (_v("status") == "operational") & _v("error_code").isNotNull()
+    if rules.error_needs_code:
+        contradiction = contradiction | ((_v("status") == "error") & (leaf_type("error_code") == "null"))
     failures.append(_fail(status_ok & code_sound & contradiction, "error_code", "cross_field"))
 
     failures_col = (

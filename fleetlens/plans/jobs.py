@@ -12,14 +12,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlens import schema as S
 from fleetlens.operators import analytics as A
+from fleetlens.operators import availability as AV
 from fleetlens.operators import episodes as E
+from fleetlens.operators import history as H
 from fleetlens.operators import landing as L
 from fleetlens.operators import ml as M
 from fleetlens.operators import quality as Q
 from fleetlens.operators import stats as ST
 from fleetlens.operators import validation as V
+from fleetlens.plans import backfill as B
 from fleetlens.plans import pipeline as P
+from fleetlens.plans import quarantine as QR
 from fleetlens.plans import sinks as K
 from fleetlens.session import fresh_path
 from fleetlens.sources import tables
@@ -398,6 +403,22 @@ def load_diagnostics_table(spark: SparkSession, root: str) -> DataFrame:
     return report.rows
 
 
+def quarantine_replay(spark: SparkSession, root: str) -> DataFrame:
+    """Stores the rejected landing lines and judges them anew, error lines no longer needing a code."""
+    stored = QR.store_rejected(_landing(spark, root), fresh_path(spark, "quarantine"))
+    return QR.replay(stored, S.Rules(error_needs_code=False))
+
+
+def warehouse_backfill(spark: SparkSession, root: str) -> DataFrame:
+    """Builds a new warehouse table from the whole landing zone, a batch per landing day."""
+    location = fresh_path(spark, "backfill")
+    table = "backfilled_" + location.rsplit("-", 1)[-1]
+    P.create_warehouse_table(spark, table, f"{location}/warehouse")
+    report = B.backfill(_landing(spark, root), table, f"{location}/store")
+    print(report.text())
+    return report.rows
+
+
 def sink_parquet(spark: SparkSession, root: str) -> DataFrame:
     """Writes the warehouse table as Parquet and reads it back."""
     return K.write_parquet(_diag(spark, root), fresh_path(spark, "sink"), "overwrite")
@@ -457,3 +478,40 @@ def machine_health_scorecard(spark: SparkSession, root: str) -> DataFrame:
 def gateway_lag_trend(spark: SparkSession, root: str) -> DataFrame:
     """Per gateway and landing day: files and landing delays."""
     return L.gateway_lag_trend(_landing(spark, root))
+
+
+# ---- machine history and availability ----------------------------------------------------
+
+def diagnostics_enrichment(spark: SparkSession, root: str) -> DataFrame:
+    """Stores every warehouse row with its machine's recent history and returns the stored rows."""
+    return K.write_parquet(H.diagnostics_enrichment(_diag(spark, root)), fresh_path(spark, "enriched"))
+
+
+def failure_precursors(spark: SparkSession, root: str) -> DataFrame:
+    """Per hour left until a failure: how far readings lie from the machines' normal level."""
+    return H.failure_precursors(_diag(spark, root))
+
+
+def weekly_sensor_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Per machine and ISO week: average readings and their change since the week before."""
+    return H.weekly_sensor_drift(_diag(spark, root))
+
+
+def machine_daily_availability(spark: SparkSession, root: str) -> DataFrame:
+    """Per machine and day: known hours, hours in error and availability."""
+    return AV.machine_daily_availability(_diag(spark, root))
+
+
+def concurrent_failures(spark: SparkSession, root: str) -> DataFrame:
+    """Per factory and day: the most machines in error at one moment, and when."""
+    return AV.concurrent_failures(_diag(spark, root))
+
+
+def factory_energy_use(spark: SparkSession, root: str) -> DataFrame:
+    """Per factory and day: energy used, and the part of it used in error."""
+    return AV.factory_energy_use(_diag(spark, root))
+
+
+def failure_survival(spark: SparkSession, root: str) -> DataFrame:
+    """Per machine family: how likely a recovered machine is to run a given time."""
+    return AV.failure_survival(_diag(spark, root))

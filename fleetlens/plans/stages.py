@@ -7,10 +7,15 @@ summaries by batch), ``processed`` (typed records by batch), ``warehouse`` (the
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlens import schema as S
+from fleetlens.plans import backfill as B
 from fleetlens.plans import pipeline as P
+from fleetlens.plans import quarantine
 from fleetlens.sources.files import file_lines
 from fleetlens.streaming import landing_stream as LS
 
@@ -66,4 +71,23 @@ def stream(spark: SparkSession, root: str, store: str, batch: str | None = None)
     return LS.ingested_records(spark, f"{store}/stream/out")
 
 
-STAGES = {"ingest": ingest, "etl": etl, "load": load, "daily": daily, "stream": stream}
+def replay(spark: SparkSession, rules: str, store: str, batch: str) -> DataFrame:
+    """Judge a batch's rejected lines by the changed rules in a JSON file; returns a verdict for each."""
+    with open(rules) as file:
+        changed = S.Rules(**json.load(file))
+    lines = spark.read.parquet(f"{store}/work/lines/batch_id={batch}")
+    return quarantine.replay(lines.filter(F.col("verdict").isin(S.INVALID_JSON, S.VALIDATION_ERROR)), changed)
+
+
+def backfill(spark: SparkSession, root: str, store: str, batch: str | None = None) -> DataFrame:
+    """Load all landing files, a batch per landing day; returns the rows of each batch."""
+    table = warehouse(spark, store)
+    # Makes the folder of a new table, which holds no batch to recover yet.
+    spark.createDataFrame([], S.DIAGNOSTICS_SCHEMA).write.mode("append").partitionBy("batch_id").parquet(f"{store}/warehouse")
+    recover(spark)
+    return B.backfill(landed(spark, root), table, f"{store}/backfill").rows.groupBy("batch_id").count()
+
+
+STAGES = {"ingest": ingest, "etl": etl, "load": load, "daily": daily, "stream": stream, "replay": replay, "backfill": backfill}
+#: Stages over everything that has landed, which need no batch id.
+WITHOUT_BATCH = ("stream", "backfill")

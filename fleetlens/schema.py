@@ -7,6 +7,9 @@ naming the daily load that wrote them.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+
 from pyspark.sql import types as T
 
 # The three sensor readings, in their declared order.
@@ -42,6 +45,22 @@ READING_BOUNDS = {
     "power_consumption": (0.0, None),
 }
 
+
+@dataclass(frozen=True)
+class Rules:
+    """The record rules that may change over time; the defaults are those in force.
+
+    ``error_needs_code``: an ``error`` line whose code is JSON null is rejected.
+    """
+
+    statuses: tuple[str, ...] = STATUSES
+    locations: tuple[str, ...] = LOCATIONS
+    equipment_id_pattern: str = EQUIPMENT_ID_PATTERN
+    error_code_pattern: str = ERROR_CODE_PATTERN
+    reading_bounds: Mapping[str, tuple[float, float | None]] = field(default_factory=lambda: dict(READING_BOUNDS))
+    error_needs_code: bool = True
+
+
 # Strings a lenient boolean accepts, compared ignoring case.
 FALSE_WORDS = ("0", "off", "f", "false", "n", "no")
 TRUE_WORDS = ("1", "on", "t", "true", "y", "yes")

@@ -168,4 +168,25 @@ def test_inferred_scan_takes_keys_that_differ_in_case_and_carriage_returns(spark
     root = tempfile.mkdtemp(prefix="fleetlens-inferred-")
     _write(root, "a.jsonl", b'{"status": "error",\r"n": 1}\n{"Status": "error", "n": 2}\n')
     got = files.scan_inferred(spark, root, fresh_path(spark, "t-inferred-case"))
-    assert sorted(r["n"] for r in got.collect()) == [1, 2] and sorted(got.columns) == ["n", "status"]
+    assert sorted((r["n"], r["status"], r["Status_2"]) for r in got.collect()) == [(1, "error", None), (2, None, "error")]
+
+
+def test_inferred_scan_keeps_every_value_at_any_depth(spark):
+    root = tempfile.mkdtemp(prefix="fleetlens-inferred-")
+    _write(root, "a.jsonl", b'{"N": {"a": 1, "A": [{"q": 1, "Q": "x"}]}, "only": 2, "Only": 3, "ONLY": 4}\n')
+    row = files.scan_inferred(spark, root, fresh_path(spark, "t-inferred-deep")).first().asDict(recursive=True)
+    assert row == {"N": {"a": 1, "A_2": [{"q": 1, "Q_2": "x"}]}, "only": 2, "ONLY_2": 4, "Only_3": 3}
+    assert spark.conf.get("spark.sql.caseSensitive") == "false"
+    empty = tempfile.mkdtemp(prefix="fleetlens-inferred-")
+    _write(empty, "a.jsonl", b"[1]\n")
+    assert files.scan_inferred(spark, empty, fresh_path(spark, "t-inferred-none")).count() == 0
+
+
+def test_inventory_lists_files_that_other_readers_skip(spark):
+    root = tempfile.mkdtemp(prefix="fleetlens-inventory-")
+    names = ["_a.jsonl", ".b.jsonl", "c.jsonl", "deep/er/_c.jsonl", "_tmp/d.jsonl", "_tmp/.e/f.jsonl", "k=1/_x=y.jsonl", "g._COPYING_"]
+    for i, name in enumerate(names):
+        _write(root, name, b"x" * (i + 1))
+    got = files.file_inventory(spark, root).collect()
+    assert sorted((r["source_file"], r["size_bytes"]) for r in got) == sorted((n, i + 1) for i, n in enumerate(names))
+    assert all(r["modified_at"] is not None for r in got)

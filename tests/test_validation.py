@@ -122,6 +122,13 @@ EDGE_CASES = [
     _with(sensor_readings=5),
     _with(sr_temperature="55.5"),
     _with(sr_temperature="1.5d"),
+    _with(sr_temperature=".5"),
+    _with(sr_temperature="5."),
+    _with(sr_temperature="+5.e1"),
+    _with(sr_temperature="."),
+    _with(sr_temperature="-.e1"),
+    _with(sr_temperature="500."),
+    _with(sr_temperature="1.5.2"),
     _with(sr_temperature=100),
     _with(sr_temperature=100.0001),
     _with(sr_vibration=0),
@@ -140,6 +147,9 @@ EDGE_CASES = [
     _with(timestamp=1704067200),
     _with(timestamp=1704067200000),
     _with(timestamp="1704067200"),
+    _with(timestamp="1704067200."),
+    _with(timestamp=".5"),
+    _with(timestamp="."),
     _with(timestamp=""),
     _with(timestamp=True),
     _with(Location="Factory-A", location=_DROP),
