@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens.llm import (
+    alignment,
     bpe,
     lines,
     near_duplicates,
+    negatives,
+    neighbours,
     packing,
     personal_data,
     quality,
@@ -70,3 +73,18 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
 def secret_spans(spark: SparkSession, root: str) -> DataFrame:
     """Secrets in every text: known shapes and random-looking strings."""
     return secrets.secret_digests(documents(spark, root))
+
+
+def similar_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The five nearest neighbours of every fiftieth embedding."""
+    return neighbours.similar_vectors(spark.read.parquet(f"{root}/embeddings.parquet"))
+
+
+def aligned_tokenizers(spark: SparkSession, root: str) -> DataFrame:
+    """How two tokenizers' tokens overlap in every text, and how common these overlaps are."""
+    return alignment.alignment_report(documents(spark, root))
+
+
+def hard_negatives(spark: SparkSession, root: str) -> DataFrame:
+    """Hard negatives of every hundredth embedding."""
+    return negatives.mined_negatives(spark.read.parquet(f"{root}/embeddings.parquet"))
