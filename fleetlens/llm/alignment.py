@@ -17,7 +17,6 @@ counts as a document.  An empty table gives no rows.
 
 from __future__ import annotations
 
-import functools
 import os
 import re
 
@@ -27,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fleetlens.llm.columns import int_lists, list_rows, texts
+from fleetlens.llm.columns import int_lists, list_rows, resident, texts
 from fleetlens.llm.components import stored
 
 #: Words remembered by a task, and the longest of them in characters.
@@ -178,7 +177,7 @@ class Aligner:
         return found
 
 
-@functools.lru_cache(maxsize=1)
+@resident
 def aligner(byte_level: str, pieces: bytes) -> Aligner:
     """The aligner, built once per Python worker."""
     return Aligner(byte_level, pieces)

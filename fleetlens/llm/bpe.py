@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import array
 import base64
-import functools
 import os
 
 import ahocorasick
@@ -22,7 +21,7 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.llm.columns import Memo, int_lists, list_rows, texts
+from fleetlens.llm.columns import Memo, int_lists, list_rows, resident, texts
 
 # White space as the split pattern means it (the Unicode White_Space property).
 SPACE = r"\t-\r \x85\xa0  -     　"
@@ -188,7 +187,7 @@ class PrefixTable:
         return self.vocabulary.walk_back(self.last)
 
 
-@functools.lru_cache(maxsize=2)
+@resident
 def vocabulary(rank_file: bytes) -> Vocabulary:
     """The vocabulary, built once per Python worker."""
     return Vocabulary(rank_file)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import functools
+import gc
+
 import numpy as np
 import pyarrow as pa
 
@@ -21,6 +24,26 @@ class Memo(dict):
         return value
 
 
+_held: dict = {}
+
+
+def resident(build):
+    """Keep the last result of ``build`` in a Python worker until another such function is called there.
+
+    Workers live on from stage to stage, so what each operator remembers would add up.
+    """
+    @functools.wraps(build)
+    def get(*arguments):
+        key = build.__qualname__, arguments
+        if _held.get("key") != key:
+            _held.clear()
+            gc.collect()
+            _held.update(key=key, value=build(*arguments))
+        return _held["value"]
+
+    return get
+
+
 def texts(column: pa.Array):
     """The column's strings one by one; a null counts as an empty text."""
     for value in column:

@@ -46,7 +46,7 @@ def quality_ledger(spark: SparkSession, root: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Lines that occur again, exactly or with one edit, anywhere in the corpus."""
+    """Lines that occur again, exactly or with a few edits, anywhere in the corpus."""
     return lines.line_report(documents(spark, root))
 
 

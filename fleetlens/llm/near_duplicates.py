@@ -28,22 +28,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fleetlens.llm.columns import Memo, texts
+from fleetlens.llm.columns import Memo, resident, texts
 from fleetlens.llm.components import components, stored
 
 SHINGLE = 5
 BANDS, ROWS = 24, 5
 REGISTERS = BANDS * ROWS
 THRESHOLD = 0.8
-#: Pairs whose registers agree less than this are not verified: over three standard errors below the threshold.
-LEAST_AGREEMENT = 0.67
+#: Pairs whose registers agree less than this are not verified: about four standard errors below the threshold.
+LEAST_AGREEMENT = 0.64
 #: Texts compared with each other in one task.
 BLOCK = 2000
 
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
-@functools.lru_cache(maxsize=1)
+@resident
 def word_hashes() -> Memo:
     return Memo(lambda word: xxhash.xxh64_intdigest(word), 200_000)
 

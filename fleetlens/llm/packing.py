@@ -12,7 +12,6 @@ one piece.
 
 from __future__ import annotations
 
-import functools
 import itertools
 import os
 
@@ -23,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fleetlens.llm.columns import texts
+from fleetlens.llm.columns import resident, texts
 
 CAPACITY = 4096
 END_TOKEN = 2
@@ -91,7 +90,7 @@ class WordTokenizer:
         return b"".join(map(self.known.__getitem__, words))
 
 
-@functools.lru_cache(maxsize=2)
+@resident
 def tokenizer(definition: str) -> WordTokenizer:
     """The tokenizer, built once per Python worker."""
     return WordTokenizer(definition)

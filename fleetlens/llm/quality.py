@@ -11,6 +11,8 @@ alike.  Existing columns with the names of result columns are replaced.
 
 from __future__ import annotations
 
+import functools
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -47,9 +49,16 @@ def repeated_lines(text: str) -> int:
     return len(lines) - len(set(lines))
 
 
+@functools.lru_cache(maxsize=1)
+def letter_kinds() -> np.ndarray:
+    """For each code point: 2 for an upper-case letter, 1 for any other letter of any script, else 0."""
+    characters = map(chr, range(0x110000))
+    return np.fromiter((c.isalpha() + c.isupper() * c.isalpha() for c in characters), np.uint8, 0x110000)
+
+
 def measured(text: str) -> tuple[int, ...]:
     words = text.encode().split()  # bytes are split at ASCII white space only
-    letters = sum(map(text.count, "AEIOUNRSTL")), sum(map(text.count, "aeiounrstl"))
+    _, letters, upper = np.bincount(letter_kinds()[np.frombuffer(text.encode("utf-32-le"), np.uint32)], minlength=3).tolist()
     return (
         len(words),
         len(text) - sum(map(text.count, SPACES)),
@@ -57,19 +66,15 @@ def measured(text: str) -> tuple[int, ...]:
         repeated_lines(text),
         repeated_words(words),
         text.count("\n") + 1 if words else 0,
-        letters[0],
+        upper,
         sum(map(text.count, "0123456789")),
-        sum(letters),
+        letters + upper,
     )
 
 
 @F.arrow_udf(T.StructType([T.StructField(m, T.LongType()) for m in MEASURES]))
 def measure(column: pa.Array) -> pa.Array:
-    """Every measurement the rules need, in one pass over the text.
-
-    ``n_upper`` and ``n_letters`` count the ten commonest Latin letters, which
-    is enough to tell shouting from prose.
-    """
+    """Every measurement the rules need, in one pass over the text."""
     found = np.array([measured(t) for t in texts(column)], np.int64).reshape(-1, len(MEASURES))
     return pa.StructArray.from_arrays([pa.array(found[:, i]) for i in range(len(MEASURES))], list(MEASURES))
 

@@ -8,7 +8,8 @@ largest weights of a query's terms bound what any document of a block can score;
 blocks that cannot reach the query's k-th best score so far are never opened.
 
 Queries are sent to the tasks in groups of bounded size, one pass for each group.
-A query weighs each of its different words once.  Ties go to the smaller id.  A
+A query weighs each of its different words once, and queries with the same words are
+searched once.  Ties go to the smaller id.  A
 null or empty text matches nothing.  Repeated rows are separate results.
 """
 
@@ -141,21 +142,23 @@ def search_group(df: DataFrame, key: str, text: str, names: list, words: list[np
 
     schema = T.StructType([T.StructField("query", T.IntegerType()), T.StructField("id", df.schema[key].dataType), T.StructField("score", T.DoubleType())])
     hits = df.select(F.col(key).alias("id"), F.col(text).alias("text")).mapInArrow(find, schema)
-    named = df.sparkSession.createDataFrame(list(enumerate(names)), T.StructType([schema["query"], T.StructField("query_id", df.schema[key].dataType)]))
-    return hits.join(F.broadcast(named), "query").select("query_id", "id", F.round("score", 9).alias("score"))
+    named = df.sparkSession.createDataFrame(list(enumerate(names)), "query int, name long")
+    return hits.join(F.broadcast(named), "query").select("name", "id", F.round("score", 9).alias("score"))
 
 
 def top_k(df: DataFrame, queries: DataFrame, k: int = 10, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The k best rows of ``df`` for every row of ``queries``: query_id, rank, id and score."""
     statistics = stored(corpus_statistics(df, text), "word-statistics")
     total = statistics.where("word is null").first()
-    asked = stored(queries.select(F.col(key).alias("name"), distinct_words(text).alias("words")), "queries").where(F.size("words") > 0)
+    every = stored(queries.select(F.col(key).alias("query_id"), distinct_words(text).alias("words")).where(F.size("words") > 0).withColumn(
+        "name", F.xxhash64("words")), "queries")
+    asked = stored(every.groupBy("name").agg(F.min("words").alias("words")), "word-sets")
     size = asked.agg(F.sum(F.size("words"))).first()[0] or 0
     groups = math.ceil(size / GROUP_WORDS)
     found = []
     for group in range(groups):
         # By hash of the words, so that each group has about its share.
-        members = asked.where(F.pmod(F.xxhash64("words"), F.lit(groups)) == group)
+        members = asked.where(F.pmod("name", F.lit(groups)) == group)
         table = members.toArrow()
         words = list(list_rows(table["words"]))
         if not words:
@@ -166,13 +169,13 @@ def top_k(df: DataFrame, queries: DataFrame, k: int = 10, key: str = "doc_id", t
     if not found:
         kind = df.schema[key].dataType.simpleString()
         return df.sparkSession.createDataFrame([], f"query_id {kind}, rank int, id {kind}, score double")
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
-    return functools.reduce(DataFrame.union, found).withColumn("rank", F.row_number().over(order)).where(
-        F.col("rank") <= k).select("query_id", "rank", "id", "score")
+    order = Window.partitionBy("name").orderBy(F.desc("score"), "id")
+    best = functools.reduce(DataFrame.union, found).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return every.select("query_id", "name").join(best, "name").select("query_id", "rank", "id", "score")
 
 
 def similar_documents(documents: DataFrame) -> DataFrame:
     """The ten best matches in the corpus for each document whose id is a multiple of 100."""
     rows = documents.select("doc_id", "text")
-    return top_k(rows, rows.where("doc_id % 100 = 0").dropDuplicates(["doc_id"])).select(
+    return top_k(rows, rows.where("doc_id % 100 = 0")).select(
         "query_id", "rank", F.col("id").alias("doc_id"), "score")

@@ -20,6 +20,8 @@ from collections import defaultdict
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetlens.llm.components import stored
+
 NAMES = "(?i:password|passwd|secret|token|api_?key)"
 #: kind -> pattern, group whose length counts, least length of that group.
 SHAPES = {
@@ -27,8 +29,9 @@ SHAPES = {
     "access": (r"(AKIA[A-Z0-9]+)", 1, 16),
     "hex": (r"([0-9a-f]{32,})", 1, 32),
 }
-#: Runs that the models judge: long, with a letter and a digit.
-CANDIDATE = r"((?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{20,})"
+#: Runs that the models judge.  From ``SURE`` characters on, a letter and a digit make a key likely to begin with.
+SHORTEST, SURE = 16, 20
+CANDIDATE = rf"((?<![A-Za-z0-9+/_=-])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{{{SHORTEST},}})"
 KINDS = (*SHAPES, "random")
 SPANS = "array<struct<start:int,rank:int,end:int,value:string>>"
 
@@ -86,20 +89,29 @@ def log_ratios(random: dict, ordinary: dict, alphabet: int = 69, weight: int = 2
 
 
 def train(df: DataFrame, text: str = "text", sample: int = 5000) -> list[float]:
-    """Fit both models on at most ``sample`` texts with a known secret and as many others, chosen by hash."""
+    """Fit both models on about ``sample`` different texts with a known secret and as many others.
+
+    Texts are chosen by their hash in the tasks that read them, so no task gathers
+    more than a share of the sample, and copies of a text count once.
+    """
     any_shape = "|".join(f"(?:{pattern})" for pattern, _, _ in SHAPES.values())
-    rows = df.select(F.col(text).alias("text")).where("text is not null").withColumn("secret", F.col("text").rlike(any_shape))
-    chosen = rows.where("secret").orderBy(F.xxhash64("text"), "text").limit(sample)
-    plain = rows.where("not secret").orderBy(F.xxhash64("text"), "text").limit(sample)
-    found = known_shapes(chosen).select(F.explode(F.concat(*SHAPES)).alias("span"))
-    words = plain.select(F.explode(F.regexp_extract_all("text", F.lit(r"([A-Za-z0-9+/_=-]+)"), F.lit(1))).alias("value"))
+    rows = df.select(F.col(text).alias("text")).where("text is not null").withColumns({
+        "secret": F.col("text").rlike(any_shape), "hash": F.xxhash64("text")})
+    different = {r.secret: r.n for r in rows.groupBy("secret").agg(F.approx_count_distinct("hash").alias("n")).collect()}
+    # Hashes are spread evenly, so a share of their range holds that share of the texts.
+    below = [int(2**40 * min(1.0, sample / max(1, different.get(kind, 0)))) for kind in (False, True)]
+    drawn = F.pmod("hash", F.lit(2**40)) < F.when(F.col("secret"), below[True]).otherwise(below[False])
+    chosen = stored(rows.where(drawn).groupBy("hash", "secret").agg(F.min("text").alias("text")), "model-texts")
+    found = known_shapes(chosen.where("secret")).select(F.explode(F.concat(*SHAPES)).alias("span"))
+    words = chosen.where("not secret").select(F.explode(F.regexp_extract_all("text", F.lit(r"([A-Za-z0-9+/_=-]+)"), F.lit(1))).alias("value"))
     return log_ratios(transitions(found.select("span.value")), transitions(words))
 
 
 def find(df: DataFrame, model: list[float], text: str = "text", least: float = 1.0) -> DataFrame:
     """Add a column of spans per kind; ``random`` holds what only the models find.
 
-    ``least`` is the log-likelihood ratio that a string needs per transition.
+    ``least`` is the log-likelihood ratio that a string needs per transition; short
+    strings and those without a digit need half as much again.
     """
     table = F.split(F.lit(",".join(map(str, model))), ",").cast("array<double>")
 
@@ -109,10 +121,14 @@ def find(df: DataFrame, model: list[float], text: str = "text", least: float = 1
             return total + F.get(table, 128 * a + b)
         return F.aggregate(F.sequence(F.lit(1), F.length(value) - 1), F.lit(0.0), step) / (F.length(value) - 1)
 
-    shaped = known_shapes(df, text).withColumn("random", spans(F.coalesce(F.col(text), F.lit("")), "random", CANDIDATE, 1, 20))
+    shaped = known_shapes(df, text).withColumn("random", spans(F.coalesce(F.col(text), F.lit("")), "random", CANDIDATE, 1, SHORTEST))
     known = F.concat(*SHAPES)
+
+    def needed(value: Column) -> Column:
+        return F.when((F.length(value) >= SURE) & value.rlike("[0-9]"), least).otherwise(1.5 * least)
+
     return shaped.withColumn("random", F.filter("random", lambda r: ~F.exists(
-        known, lambda s: (s["start"] < r["end"]) & (r["start"] < s["end"])) & (ratio(r["value"]) >= least)))
+        known, lambda s: (s["start"] < r["end"]) & (r["start"] < s["end"])) & (ratio(r["value"]) >= needed(r["value"]))))
 
 
 def listed(found: Column) -> Column:

@@ -2,8 +2,9 @@
 
 Two transducers are composed.  The first turns words into symbols: insult,
 threat, target, negation, reported speech or other.  The second reads a clause's
-symbols and weighs each insult or threat by the state it is met in: aimed at
-somebody it counts more, negated or merely reported it counts less.  A logistic
+symbols and weighs its insults and threats by the state it ends in, so a target, a
+negation or a report counts on either side of them: aimed at somebody they
+count more, negated or merely reported they count less.  A logistic
 curve turns the weights of a document's clauses into a score.
 
 Insults and their weights are learned from labelled documents; the other word
@@ -16,7 +17,6 @@ of result columns are replaced.
 from __future__ import annotations
 
 import dataclasses
-import functools
 import math
 import re
 
@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fleetlens.llm.columns import Memo, texts
+from fleetlens.llm.columns import Memo, resident, texts
 
 #: Closed word classes in English, German, French and Spanish.
 THREATS = "kill hurt destroy murder beat shoot stab töten umbringen erschießen tuer frapper matar golpear"
@@ -46,7 +46,7 @@ MOVES = {
     ("aimed", "report"): "reported",
     ("negated", "report"): "reported",
 }
-#: Output weight of an insult or threat by the state it is met in.
+#: Output weight of a clause's insults and threats by the state it ends in.
 FACTORS = {"plain": 1.0, "aimed": 1.5, "negated": 0.5, "reported": 0.5}
 
 
@@ -81,15 +81,15 @@ class Transducers:
         total, matched, state, clause = 0.0, 0, "plain", 0.0
         for symbol in [*symbols, "end"]:
             if symbol == "end":
-                total, matched, state, clause = total + clause, matched + (clause > 0), "plain", 0.0
+                total, matched, state, clause = total + clause * FACTORS[state], matched + (clause > 0), "plain", 0.0
             elif isinstance(symbol, float):
-                clause += symbol * FACTORS[state]
+                clause += symbol
             else:
                 state = MOVES.get((state, symbol), state)
         return total, matched
 
 
-@functools.lru_cache(maxsize=4)
+@resident
 def transducers(grammar: Grammar) -> Transducers:
     return Transducers(grammar)
 
@@ -109,12 +109,13 @@ def match(df: DataFrame, grammar: Grammar, text: str = "text") -> DataFrame:
     return found.withColumn("clauses", F.col("clause_weight.clauses")).withColumn("clause_weight", F.col("clause_weight.weight"))
 
 
-def learn_insults(labelled: DataFrame, most: int = 2000, evidence: float = 30.0) -> Grammar:
+def learn_insults(labelled: DataFrame, evidence: float = 30.0) -> Grammar:
     """Words and stems that mark toxic documents.
 
     ``labelled`` has text and toxic (0 or 1).  A word counts once a document.
     ``evidence`` is the least log-likelihood ratio; at 30, chance alone passes a
-    word in about ten million.  At most ``most`` words and stems each are kept.
+    word in about ten million.  All that pass are kept; the number of labelled
+    documents bounds them, as each needs several toxic ones.
     """
     words = labelled.select("toxic", F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))).alias("word"))
     long = F.length("word") > STEM
@@ -131,8 +132,8 @@ def learn_insults(labelled: DataFrame, most: int = 2000, evidence: float = 30.0)
     weight = F.log((bad + 0.5) / (good + 0.5) * ((1 - share) / share))
     strong = counted.where(bad > 0).select("stem", "feature", ratio.alias("ratio"), weight.alias("weight")).where(
         (F.col("ratio") >= evidence) & (F.col("weight") >= math.log(20)))
-    kept = {stem: strong.where(F.col("stem") == stem).orderBy(F.desc("ratio"), "feature").limit(most).collect() for stem in (False, True)}
-    return Grammar(*(tuple((r.feature, float(r.weight)) for r in kept[stem]) for stem in (False, True)))
+    kept = sorted(strong.select("stem", "feature", "weight").collect())
+    return Grammar(*(tuple((r.feature, float(r.weight)) for r in kept if r.stem == stem) for stem in (False, True)))
 
 
 def fit_curve(rows: list[tuple[float, int, int]]) -> tuple[float, float, float]:
@@ -160,11 +161,12 @@ def fold(key: str = "doc_id"):
 def learn(documents: DataFrame, labels: DataFrame, sample: int = 40_000) -> Grammar:
     """Learn the grammar from labelled documents outside the held-out fold.
 
-    At most ``sample`` labelled ids are used, chosen by hash.  An id with
+    About ``sample`` labelled ids are used at most, chosen by hash.  An id with
     several labels counts as toxic if one of them says so; null labels are left out.
     """
     known = labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull() & (fold() != 0))
-    chosen = known.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
+    drawn = F.pmod(F.xxhash64("doc_id"), F.lit(2**40)) < int(2**40 * min(1.0, sample / max(1, known.count())))
+    chosen = known.where(drawn).groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
     # Bounded by ``sample`` rows of two numbers.
     labelled = documents.select("doc_id", "text").where("text is not null").join(F.broadcast(chosen), "doc_id")
     grammar = learn_insults(labelled)

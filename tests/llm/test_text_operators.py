@@ -249,3 +249,35 @@ def test_models_find_random_strings_and_spare_words(spark):
     found = {r.text: r.random for r in secrets.find(frame(spark, tests), model).collect()}
     assert all(found[t] for t in tests[:20]) and not any(found[w] for w in words)
     assert secrets.secret_digests(frame(spark, [])).count() == 0
+
+
+@pytest.mark.parametrize("clause, state", [
+    ("you blargh", "aimed"), ("blargh you", "aimed"), ("I will kill you", "aimed"), ("kill", "plain"), ("never kill them", "negated"),
+    ("kill them never", "negated"), ("kill you, she wrote", "reported"), ("he said you blargh", "reported")])
+def test_a_clause_is_weighed_by_all_of_its_words(clause, state):
+    machine = toxicity.Transducers(toxicity.Grammar((("blargh", 4.0),), ()))
+    words = toxicity.WORD.findall(clause.lower())
+    weight = sum(4.0 if w == "blargh" else toxicity.THREAT_WEIGHT if w in toxicity.THREATS.split() else 0 for w in words)
+    assert machine.clauses(f"fine words. {clause}! more") == (weight * toxicity.FACTORS[state], 1)
+
+
+def test_shouting_counts_the_letters_of_all_scripts(spark):
+    calm = " ".join(f"слово{chr(1072 + i % 30)}{chr(1072 + i // 30)} 文" for i in range(80)) + " NATO"
+    failed = quality.BITS["shouting"]
+    bits = [r.failures & failed for r in quality.ledger(frame(spark, [calm, calm.upper()])).orderBy("doc_id").collect()]
+    assert bits == [0, failed]
+
+
+def test_short_and_letter_only_keys_are_found(spark):
+    """Made-up keys in made-up prose."""
+    r = random.Random(12)
+    key = lambda letters, n: "".join(r.choice(letters) for _ in range(n))
+    alphabet = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"
+    parts = ["inter", "nation", "con", "figur", "ation", "under", "stand", "ing", "develop", "ment", "over", "time"]
+    word = lambda n: "".join(r.choice(parts) for _ in range(n))
+    texts = [" ".join(word(r.randrange(1, 4)) for _ in range(60)) for _ in range(60)]
+    texts += [f"api_key = {key(alphabet + '0123456789', 40)}" for _ in range(60)]
+    keys = [key(alphabet + "0123456789", 17) for _ in range(20)] + [key(alphabet, 30) for _ in range(20)]
+    long_words = [word(5) for _ in range(40)]
+    found = secrets.find(frame(spark, keys + long_words), secrets.train(frame(spark, texts))).orderBy("doc_id").collect()
+    assert sum(len(row.random) for row in found[:40]) >= 36 and not any(row.random for row in found[40:])
