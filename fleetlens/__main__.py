@@ -12,6 +12,7 @@ output in the store:
     python -m fleetlens load --store /data/store --batch 20240602_020000
     python -m fleetlens daily /data/landing --store /data/store --batch 20240602_020000
     python -m fleetlens stream /data/landing --store /data/store
+    python -m fleetlens alerts /data/landing --store /data/store
     python -m fleetlens backfill /data/landing --store /data/store
     python -m fleetlens replay changed-rules.json --store /data/store --batch 20240602_020000
 

@@ -260,19 +260,24 @@ WHERE rn = 1
 """
 
 
+def latest_state() -> Column:
+    """Aggregate over records: the state reported by the latest of them, as a struct."""
+    state = F.struct(
+        F.col("timestamp").alias("last_seen"), "status", "error_code", "location", "maintenance_due"
+    )
+    return F.min_by(state, _latest_state_key())
+
+
 def current_status_per_machine(diag: DataFrame) -> DataFrame:
     """The latest known state of every machine.
 
     One ``min`` over an ordering struct per machine: a partial aggregation,
     so a machine with a third of all rows never lands whole in one task.
     """
-    state = F.struct(
-        F.col("timestamp").alias("last_seen"), "status", "error_code", "location", "maintenance_due"
-    )
     return (
         diag.filter(F.col("timestamp").isNotNull())
         .groupBy("equipment_id")
-        .agg(F.min_by(state, _latest_state_key()).alias("s"))
+        .agg(latest_state().alias("s"))
         .select("equipment_id", "s.last_seen", "s.status", "s.error_code", "s.location", "s.maintenance_due")
     )
 

@@ -49,8 +49,8 @@ def _finite(x: Column) -> Column:
     return ~F.isnan(x) & (F.abs(x) < F.lit(float("inf")))
 
 
-def conformance_failures(diag: DataFrame) -> DataFrame:
-    """One row per (warehouse row, broken rule): field, rule.
+def broken_rules() -> Column:
+    """The record rules that a warehouse row breaks, as an array of (field, rule).
 
     The warehouse cannot tell an absent error code from a null one, so only
     'operational' with a code is a cross-field break.
@@ -75,7 +75,12 @@ def conformance_failures(diag: DataFrame) -> DataFrame:
         _fail(~F.col("location").isin(*S.LOCATIONS), "location", "pattern"),
         _fail((F.col("status") == "operational") & F.col("error_code").isNotNull(), "error_code", "cross_field"),
     ]
-    return diag.select(F.explode(F.array_compact(F.array(*fails))).alias("f")).select("f.field", "f.rule")
+    return F.array_compact(F.array(*fails))
+
+
+def conformance_failures(diag: DataFrame) -> DataFrame:
+    """One row per (warehouse row, broken rule): field, rule."""
+    return diag.select(F.explode(broken_rules()).alias("f")).select("f.field", "f.rule")
 
 
 def _sql_fail(cond: str, field: str, rule: str) -> str:

@@ -23,14 +23,18 @@ from fleetlens.operators import quality as Q
 from fleetlens.operators import stats as ST
 from fleetlens.operators import validation as V
 from fleetlens.plans import backfill as B
+from fleetlens.plans import migration as MG
 from fleetlens.plans import pipeline as P
 from fleetlens.plans import quarantine as QR
 from fleetlens.plans import sinks as K
+from fleetlens.plans import summary as SM
 from fleetlens.session import fresh_path
 from fleetlens.sources import tables
 
 # The batch id under which the ingest and load jobs store their run.
 INGEST_BATCH_ID = "20240602_020000"
+# Batches before this one build the daily summary; the others refresh it.
+SUMMARY_BUILT_BEFORE = "20240501_000000"
 
 
 def _diag(spark: SparkSession, root: str) -> DataFrame:
@@ -419,6 +423,24 @@ def warehouse_backfill(spark: SparkSession, root: str) -> DataFrame:
     return report.rows
 
 
+def legacy_zone_migration(spark: SparkSession, root: str) -> DataFrame:
+    """Moves the legacy processed zone into a new warehouse table, without reruns' copies and bad records."""
+    location = fresh_path(spark, "migration")
+    table = "migrated_" + location.rsplit("-", 1)[-1]
+    P.create_warehouse_table(spark, table, f"{location}/warehouse")
+    records, report = MG.migrate(tables.etl_output(spark, root), table, f"{location}/records", INGEST_BATCH_ID)
+    print(report.text())
+    return records
+
+
+def daily_summary_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Builds the daily summary per machine from the earlier batches and refreshes it with the later ones."""
+    store = fresh_path(spark, "daily-summary")
+    early = F.col("batch_id") < SUMMARY_BUILT_BEFORE
+    SM.refresh(_diag(spark, root).filter(early), store)
+    return SM.refresh(_diag(spark, root).filter(~early), store)
+
+
 def sink_parquet(spark: SparkSession, root: str) -> DataFrame:
     """Writes the warehouse table as Parquet and reads it back."""
     return K.write_parquet(_diag(spark, root), fresh_path(spark, "sink"), "overwrite")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens import schema as S
@@ -10,8 +10,8 @@ from fleetlens.operators import validation as V
 from fleetlens.sources.tables import stored_at
 
 
-def reasons(failures: str = "failures"):
-    """The failures of a line as sorted 'field:rule' strings, each once."""
+def reasons(failures: Column | str = "failures") -> Column:
+    """The failures of a line or record as sorted 'field:rule' strings, each once."""
     return F.sort_array(F.array_distinct(F.transform(failures, lambda f: F.concat_ws(":", f["field"], f["rule"]))))
 
 

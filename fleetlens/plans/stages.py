@@ -17,6 +17,7 @@ from fleetlens.plans import backfill as B
 from fleetlens.plans import pipeline as P
 from fleetlens.plans import quarantine
 from fleetlens.sources.files import file_lines
+from fleetlens.streaming import alerts as AL
 from fleetlens.streaming import landing_stream as LS
 
 TABLE = "diagnostics"
@@ -71,6 +72,12 @@ def stream(spark: SparkSession, root: str, store: str, batch: str | None = None)
     return LS.ingested_records(spark, f"{store}/stream/out")
 
 
+def alerts(spark: SparkSession, root: str, store: str, batch: str | None = None) -> DataFrame:
+    """Take new landing files and tell which machines went into error or came out of it; returns all alerts."""
+    AL.alert_stream(LS.jsonl_stream(spark, root), f"{store}/alerts", f"{store}/alerts/checkpoint")
+    return AL.alerts(spark, f"{store}/alerts")
+
+
 def replay(spark: SparkSession, rules: str, store: str, batch: str) -> DataFrame:
     """Judge a batch's rejected lines by the changed rules in a JSON file; returns a verdict for each."""
     with open(rules) as file:
@@ -88,6 +95,6 @@ def backfill(spark: SparkSession, root: str, store: str, batch: str | None = Non
     return B.backfill(landed(spark, root), table, f"{store}/backfill").rows.groupBy("batch_id").count()
 
 
-STAGES = {"ingest": ingest, "etl": etl, "load": load, "daily": daily, "stream": stream, "replay": replay, "backfill": backfill}
+STAGES = {"ingest": ingest, "etl": etl, "load": load, "daily": daily, "stream": stream, "alerts": alerts, "replay": replay, "backfill": backfill}
 #: Stages over everything that has landed, which need no batch id.
-WITHOUT_BATCH = ("stream", "backfill")
+WITHOUT_BATCH = ("stream", "alerts", "backfill")

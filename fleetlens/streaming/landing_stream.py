@@ -55,7 +55,8 @@ def jsonl_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 2
     return lines_of_files(files, keep_blank=True)
 
 
-def _run(writer, checkpoint: str) -> None:
+def run_available(writer, checkpoint: str) -> None:
+    """Run a stream over every file not yet taken, then stop; an error in it is raised here."""
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception() is not None:
@@ -95,7 +96,7 @@ def ingest_stream(landing: DataFrame, out: str, checkpoint: str) -> None:
         finally:
             judged.unpersist()
 
-    _run(landing.writeStream.foreachBatch(write), checkpoint)
+    run_available(landing.writeStream.foreachBatch(write), checkpoint)
 
 
 def ingested_records(spark: SparkSession, out: str) -> DataFrame:
@@ -112,7 +113,7 @@ def quarantine_stream(landing: DataFrame, out: str, checkpoint: str) -> None:
         .filter(F.col("verdict") != S.VALID)
         .select("source_file", "line_no", "landed_at", "line", "verdict", reasons(F.col("failures")).alias("reasons"))
     )
-    _run(rejected.writeStream.format("parquet").option("path", out), checkpoint)
+    run_available(rejected.writeStream.format("parquet").option("path", out), checkpoint)
 
 
 def status_count_stream(landing: DataFrame, out: str, checkpoint: str) -> None:
@@ -130,7 +131,7 @@ def status_count_stream(landing: DataFrame, out: str, checkpoint: str) -> None:
     def write(batch: DataFrame, epoch: int) -> None:
         batch.write.mode("overwrite").parquet(out)
 
-    _run(counts.writeStream.outputMode("complete").foreachBatch(write), checkpoint)
+    run_available(counts.writeStream.outputMode("complete").foreachBatch(write), checkpoint)
 
 
 def current_status_stream(landing: DataFrame, out: str, checkpoint: str) -> None:
@@ -147,7 +148,7 @@ def current_status_stream(landing: DataFrame, out: str, checkpoint: str) -> None
     def write(batch: DataFrame, epoch: int) -> None:
         batch.write.mode("overwrite").parquet(out)
 
-    _run(latest.writeStream.outputMode("complete").foreachBatch(write), checkpoint)
+    run_available(latest.writeStream.outputMode("complete").foreachBatch(write), checkpoint)
 
 
 def windowed_average_stream(
@@ -181,4 +182,4 @@ def windowed_average_stream(
         "n",
         *[f"avg_{r}" for r in S.READINGS],
     )
-    _run(flat.writeStream.format("parquet").outputMode("append").option("path", out), checkpoint)
+    run_available(flat.writeStream.format("parquet").outputMode("append").option("path", out), checkpoint)
