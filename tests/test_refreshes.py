@@ -9,6 +9,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from fleetlens import __main__ as cli
 from fleetlens import schema as S
 from fleetlens.plans import migration, summary
 from fleetlens.plans import pipeline as P
@@ -144,3 +145,16 @@ def test_alerts_follow_the_files_in_landing_order(spark, root, runs):
     got = rows_of_spark(alerts.alerts(spark, out))
     assert got
     assert_same_rows(got, expected_alerts(landing))
+
+
+def test_alerts_from_the_command_line(spark, tmp_path):
+    # Made-up lines: a machine fails, then runs again.
+    line = ('{"timestamp": "2024-03-01T1%d:00:00Z", "equipment_id": "CNC-001", "status": "%s", "error_code": %s, "sensor_readings": '
+            '{"temperature": 50.0, "vibration": 0.5, "power_consumption": 2.0}, "location": "Factory-A", "maintenance_due": false}\n')
+    landing, out = tmp_path / "landing", str(tmp_path / "out")
+    landing.mkdir()
+    for name, text in (("a.jsonl", line % (0, "error", '"E001"')), ("b.jsonl", line % (1, "operational", "null"))):
+        (landing / name).write_text(text)
+        assert cli.main(["alerts", str(landing), "--store", str(tmp_path / "store"), "--out", out]) == 0
+    found = spark.read.parquet(out).orderBy("source_file").select("source_file", "kind", "error_code")
+    assert rows_of_spark(found) == [("a.jsonl", "raised", "E001"), ("b.jsonl", "cleared", None)]
