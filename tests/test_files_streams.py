@@ -190,3 +190,19 @@ def test_inventory_lists_files_that_other_readers_skip(spark):
     got = files.file_inventory(spark, root).collect()
     assert sorted((r["source_file"], r["size_bytes"]) for r in got) == sorted((n, i + 1) for i, n in enumerate(names))
     assert all(r["modified_at"] is not None for r in got)
+
+
+def test_a_task_lists_many_folders(spark, tmp_path):
+    most = 4 * spark.sparkContext.defaultParallelism
+    for i in range(most + 8):
+        (tmp_path / f"source_file=f{i}").mkdir()
+        (tmp_path / f"source_file=f{i}" / "part.txt").write_text("a\nb\n")
+    context = spark.sparkContext
+    context.setJobGroup("many-folders", "reads many folders")
+    try:
+        assert files.read_text_lines(spark, str(tmp_path)).count() == 2 * (most + 8)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    status = context.statusTracker()
+    stages = [status.getStageInfo(s) for job in status.getJobIdsForGroup("many-folders") for s in status.getJobInfo(job).stageIds]
+    assert 8 <= max(s.numTasks for s in stages if s) <= most
