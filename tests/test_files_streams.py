@@ -201,6 +201,7 @@ def test_a_task_lists_many_folders(spark, tmp_path):
     context.setJobGroup("many-folders", "reads many folders")
     try:
         assert files.read_text_lines(spark, str(tmp_path)).count() == 2 * (most + 8)
+        assert files.plain_lines(spark, str(tmp_path), glob="*").count() == 2 * (most + 8)
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
     status = context.statusTracker()
