@@ -93,6 +93,14 @@ def test_packing_keeps_every_id_once(spark):
         assert end <= packing.CAPACITY
 
 
+def test_words_with_punctuation_are_encoded_as_the_tokenizer_does():
+    tokenizer = packing.tokenizer(open(packing.default_tokenizer(), encoding="utf-8").read())
+    # Lower case turns the first letter into two characters, of which the second goes with the comma.
+    for text in ["İ, İ?!", "ÉTÉ... (straße)", "don't! ΟΔΟΣ; 2020). \u0958,", *mixtures("abÉßİſΣЖ\u0958漢'’s.,;!$_-#12½ ", 3000, 14)]:
+        ids = tokenizer.tokenizer.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(tokenizer.encode(text), "<u4").tolist() == ids, text
+
+
 def test_packing_wastes_little():
     r = random.Random(3)
     sizes = [r.randrange(1, 4097) for _ in range(3000)]
