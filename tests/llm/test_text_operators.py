@@ -6,11 +6,12 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from fleetlens.llm import bpe, packing, personal_data, quality, secrets, toxicity
+from fleetlens.llm import bpe, columns, packing, personal_data, quality, secrets, toxicity
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CHARACTERS = " \n\t\r\x1c\x85\xa0 　  ab's'llethé漢½²1２٣.,-----\x00ßÉ🙂̸ "
@@ -101,6 +102,16 @@ def test_words_with_punctuation_are_encoded_as_the_tokenizer_does():
         assert np.frombuffer(tokenizer.encode(text), "<u4").tolist() == ids, text
 
 
+def test_idle_workers_forget_the_words_they_packed(spark):
+    assert packing.pack(frame(spark, mixtures("abc ", 200, 60))).collect()
+
+    def remembered(batches):
+        for _ in batches:
+            yield pa.RecordBatch.from_pydict({"n": [len(getattr(columns._held.get("value"), "known", ()))]})
+
+    assert {row.n for row in spark.range(0, 8, 1, 8).mapInArrow(remembered, "n long").collect()} == {0}
+
+
 def test_packing_wastes_little():
     r = random.Random(3)
     sizes = [r.randrange(1, 4097) for _ in range(3000)]
