@@ -44,7 +44,7 @@ def convert_days(spark: SparkSession, store: str) -> None:
     """Turn the stored accepted lines into typed records."""
     schema = "source_file string, line_no int, line string, reasons array<string>, verdict string, batch_id string"
     accepted = spark.read.schema(schema).parquet(f"{store}/lines").filter(F.col("verdict") == S.VALID)
-    stored_at(P.records_from_lines(accepted.select("line", "batch_id"), keep=("batch_id",)), f"{store}/records", "batch_id")
+    stored_at(V.stored_records(accepted.select("line", "batch_id")), f"{store}/records", "batch_id")
 
 
 def load_days(spark: SparkSession, table: str, days: list[str], store: str) -> None:
